@@ -217,11 +217,3 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tracked_tag_counts(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
     """Documents in the range per tracked hashtag, zeros included."""
     return facets.tracked_tag_counts(_in_range(spark, tables_dir, now), tags)
-
-
-def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document as one JSON object in the store's update form (no write)."""
-    from geopulse.sources.sinks import document_json
-
-    return document_json(_docs(spark, tables_dir))
-
