@@ -14,9 +14,9 @@ def norm(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v if digits is None else round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v) if digits is None else round(float(v), digits) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
