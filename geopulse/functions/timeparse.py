@@ -21,6 +21,16 @@ POST_TIME_PATTERN = (
 MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
+def post_time_parts(raw: Column) -> Column:
+    """The fields of a post time, reordered as year, month name, day, hour,
+    minute, second, offset sign, offset hours and offset minutes; null unless
+    the text has the expected form."""
+    return F.split(
+        F.when(raw.rlike(POST_TIME_PATTERN), F.regexp_replace(raw, POST_TIME_PATTERN, "$10|$2|$3|$4|$5|$6|$7|$8|$9")),
+        r"\|",
+    )
+
+
 def parse_post_time(raw: Column) -> Column:
     """UTC timestamp of a post time string, or null when it is not valid.
 
@@ -28,10 +38,11 @@ def parse_post_time(raw: Column) -> Column:
     and time are then built with ``try_make_timestamp`` in UTC, which rejects
     impossible dates, and the offset is subtracted in epoch seconds.
     """
-    parts = F.split(
-        F.when(raw.rlike(POST_TIME_PATTERN), F.regexp_replace(raw, POST_TIME_PATTERN, "$10|$2|$3|$4|$5|$6|$7|$8|$9")),
-        r"\|",
-    )
+    return post_time_from_parts(post_time_parts(raw))
+
+
+def post_time_from_parts(parts: Column) -> Column:
+    """The UTC timestamp for the fields of :func:`post_time_parts`, or null."""
 
     def part(i: int) -> Column:
         return F.get(parts, i)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from geopulse.config import TRACKED_TAGS
 from geopulse.functions.hashtags import has_tracked_tag
-from geopulse.operators.ingest import CORRUPT
+from geopulse.operators.ingest import CORRUPT, computed_once
 
 # Strings accept any JSON value and keep its text, so ``place`` holds the
 # place object's JSON and a numeric ``lang`` its digits.
@@ -33,7 +33,7 @@ FEED_FIELDS = T.StructType(
 def parse_feed(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``line``: the fields the collector reads, and ``is_object``."""
     p = F.from_json(F.col(value), FEED_FIELDS, {"columnNameOfCorruptRecord": CORRUPT})
-    return df.withColumn("line", p).withColumn(
+    return computed_once(df, p, "line").withColumn(
         "is_object", F.col("line").isNotNull() & F.col(f"line.{CORRUPT}").isNull()
     )
 

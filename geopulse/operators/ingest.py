@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from geopulse.config import BASIC_LAT, BASIC_LNG, DOCUMENT_COLUMNS
 from geopulse.functions.geometry import box_centre
-from geopulse.functions.timeparse import parse_post_time
+from geopulse.functions.timeparse import post_time_from_parts, post_time_parts
 
 CORRUPT = "_corrupt_record"
 
@@ -84,21 +84,31 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The value is produced by a generator over a one-element array. Catalyst
+    never pushes a filter on a generator's output below the generator, so a
+    later ``filter`` on something derived from ``name`` cannot copy the
+    expensive expression (a JSON parse, a regular expression) into the
+    filter condition, where it would run again.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_posts(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``post``: the payload parsed into the fields of a raw post.
 
     The payload may be BINARY (topic) or STRING (feed). ``post`` is null for an
     empty payload, and ``post._corrupt_record`` is set when the payload is not
-    a JSON object or a field has the wrong shape.
+    a JSON object or a field has the wrong shape. Each payload is parsed once.
     """
     col = df[value]
     is_binary = isinstance(df.schema[value].dataType, T.BinaryType)
     text = payload_text(col) if is_binary else col
     utf8_ok = F.is_valid_utf8(col.cast("string")) if is_binary else F.lit(True)
-    return df.withColumn(
-        "post",
-        F.when(utf8_ok, F.from_json(text, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})),
-    )
+    parsed = F.when(utf8_ok, F.from_json(text, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))
+    return computed_once(df, parsed, "post")
 
 
 def _coordinates_have_nulls(coords: Column) -> Column:
@@ -122,7 +132,8 @@ def check_posts(df: DataFrame) -> DataFrame:
     coords = post["place"]["bounding_box"]["coordinates"]
     ring = F.get(coords, 0)
     created_raw = post["created_at"]
-    created = parse_post_time(created_raw)
+    df = computed_once(df, post_time_parts(created_raw), "_time_parts")
+    created = post_time_from_parts(F.col("_time_parts"))
     lon, lat = box_centre(coords)
 
     malformed = post.isNull() | post[CORRUPT].isNotNull() | _coordinates_have_nulls(coords)
@@ -142,8 +153,7 @@ def check_posts(df: DataFrame) -> DataFrame:
         src = post["created_at"] if field == "created_at" else _field(post, field)
         reason = reason.when(src.isNull(), F.lit(f"missing:{column}"))
 
-    return df.select(
-        "*",
+    result = F.struct(
         post["id_str"].alias("id"),
         post["user"]["screen_name"].alias("user_name"),
         created.alias("created_at"),
@@ -155,6 +165,8 @@ def check_posts(df: DataFrame) -> DataFrame:
         post["place"]["country"].alias("country"),
         reason.alias("error"),
     )
+    keep = [c for c in df.columns if c != "_time_parts"]
+    return computed_once(df, result, "_checked").select(*keep, "_checked.*")
 
 
 def _field(post: Column, path: str) -> Column:
@@ -215,7 +227,7 @@ def basic_documents(messages: DataFrame, lat: float = BASIC_LAT, lng: float = BA
     utf8_ok = F.is_valid_utf8(value.cast("string")) if is_binary else F.lit(True)
     p = F.when(utf8_ok, F.from_json(text, narrow, {"columnNameOfCorruptRecord": CORRUPT}))
     return (
-        messages.select(p.alias("p"))
+        computed_once(messages.select("value"), p, "p")
         .filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.id_str").isNotNull())
         .select(
             F.col("p.created_at").alias("created_at"),

@@ -15,6 +15,7 @@ from geopulse.operators.ingest import (
     CORRUPT,
     check_messages,
     check_posts,
+    computed_once,
     latest_per_key,
     parse_posts,
     payload_text,
@@ -73,11 +74,10 @@ def duplicate_versions(messages: DataFrame) -> DataFrame:
     """Ids seen in two or more messages: counts, valid ones, exact repeats, seq range."""
     checked = check_messages(messages)
     utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
-    considered = checked.select(
-        "seq",
-        "value",
-        F.when(utf8_ok, top_level_id(payload_text(F.col("value")))).alias("key_id"),
-        F.col("error").isNull().alias("ok"),
+    considered = computed_once(
+        checked.select("seq", "value", F.col("error").isNull().alias("ok")),
+        F.when(utf8_ok, top_level_id(payload_text(F.col("value")))),
+        "key_id",
     ).filter(F.col("key_id").isNotNull())
     # A message repeats an earlier one when the same id already arrived with
     # identical bytes: count messages minus distinct payloads per id.

@@ -8,13 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Prepare a session for the jobs.
 
     Documents store instants; days, buckets and formatted times are defined in
-    UTC, so every job runs with a UTC session.
+    UTC, so every job runs with a UTC session. The parsers already read only
+    the fields they need, so the optimizer's rewrite of JSON field access
+    into separate pruned parses only adds work; it is turned off.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.optimizer.enableJsonExpressionOptimization", None) != "false":
+        spark.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
 
 
 def shared_root(spark: SparkSession) -> str:

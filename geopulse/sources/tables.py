@@ -48,9 +48,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON payloads: parsing them is the costly step.
+PAYLOAD_TABLES = ("topic_messages", "feed_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Batch read of one landed table.
+
+    Payload tables are spread over all task slots when the files offer fewer
+    splits than the cluster has slots, so the JSON parsing uses every core.
+    A large landing already yields far more splits and is read as is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if name in PAYLOAD_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism if the input is narrower."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def stream_table(
