@@ -43,7 +43,18 @@ def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW) -> DataFrame:
         cur.alias("cur"),
         prev.alias("prev"),
     )
-    agg = scan.groupingSets([["country"], ["country_code"], ["k"], []], "country", "country_code", "k").agg(
+    # Grouping sets over an empty input emit no rows at all, not even for the
+    # empty set. One neutral row (all keys null, all flags false) guarantees
+    # the overall group exists without changing any count.
+    neutral = df.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("string").alias("country_code"),
+        F.lit(None).cast("long").alias("k"),
+        F.lit(False).alias("in_r"),
+        F.lit(False).alias("cur"),
+        F.lit(False).alias("prev"),
+    )
+    agg = scan.unionByName(neutral).groupingSets([["country"], ["country_code"], ["k"], []], "country", "country_code", "k").agg(
         F.count_if("in_r").alias("n"),
         F.count_if("cur").alias("cur"),
         F.count_if("prev").alias("prev"),
@@ -73,8 +84,6 @@ def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW) -> DataFrame:
             F.col("n").cast("double").alias("value"),
         )
     )
-    # The overall row always exists: grouping sets emit the empty set even
-    # for an empty input.
     totals = overall.select(
         F.inline(
             F.array(
