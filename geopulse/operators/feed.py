@@ -99,9 +99,11 @@ def feed_resend_counts(feed: DataFrame) -> DataFrame:
     line, per payload, per id.
     """
     parsed = parse_feed(feed).filter(F.col("is_object") & F.col("line.id_str").isNotNull())
-    lines = parsed.select(F.col("line.id_str").alias("id"), "value", "received_at")
-    per_line = lines.groupBy("id", "value", "received_at").agg(F.count(F.lit(1)).alias("copies"))
-    per_payload = per_line.groupBy("id", "value").agg(
+    # Lines are compared through the SHA-256 digest of their text, so the
+    # shuffles carry 32 bytes per line instead of the whole payload.
+    lines = parsed.select(F.col("line.id_str").alias("id"), F.sha2(F.col("value"), 256).alias("digest"), "received_at")
+    per_line = lines.groupBy("id", "digest", "received_at").agg(F.count(F.lit(1)).alias("copies"))
+    per_payload = per_line.groupBy("id", "digest").agg(
         F.sum("copies").alias("lines"),
         F.count(F.lit(1)).alias("pairs"),
         F.min("received_at").alias("first_received"),

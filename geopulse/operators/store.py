@@ -34,12 +34,14 @@ def with_day(docs: DataFrame) -> DataFrame:
 def write_compacted(docs: DataFrame, folder: str) -> None:
     """Write one row per id into ``folder``, partitioned by UTC day.
 
-    Rows are clustered by day before the write, so each task writes a few
-    day folders instead of one small file per day per task.
+    Rows are range-partitioned on (day, id) before the write, so each task
+    writes a few day folders instead of one small file per day per task, and
+    a day holding a large share of all posts is split over several tasks
+    rather than written by one.
     """
     (
         with_day(docs)
-        .repartitionByRange("day")
+        .repartitionByRange("day", "id")
         .write.mode("errorifexists")
         .partitionBy("day")
         .parquet(folder)

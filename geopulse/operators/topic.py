@@ -74,14 +74,16 @@ def duplicate_versions(messages: DataFrame) -> DataFrame:
     """Ids seen in two or more messages: counts, valid ones, exact repeats, seq range."""
     checked = check_messages(messages)
     utf8_ok = F.is_valid_utf8(F.col("value").cast("string"))
+    # Identical bytes have identical SHA-256 digests; grouping on the digest
+    # shuffles 32 bytes per message instead of the whole payload.
     considered = computed_once(
-        checked.select("seq", "value", F.col("error").isNull().alias("ok")),
+        checked.select("seq", F.sha2(F.col("value"), 256).alias("digest"), "value", F.col("error").isNull().alias("ok")),
         F.when(utf8_ok, top_level_id(payload_text(F.col("value")))),
         "key_id",
     ).filter(F.col("key_id").isNotNull())
     # A message repeats an earlier one when the same id already arrived with
-    # identical bytes: count messages minus distinct payloads per id.
-    per_payload = considered.groupBy("key_id", "value").agg(
+    # identical bytes: messages minus distinct payloads per id.
+    per_payload = considered.drop("value").groupBy("key_id", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if("ok").alias("valid"),
         F.min("seq").alias("first_seq"),
