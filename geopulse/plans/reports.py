@@ -30,8 +30,22 @@ def index_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message that cannot become a document, with payload and reason."""
-    return topic.reject_report(_read(spark, tables_dir, "topic_messages"))
+    """Every message that cannot become a document, with payload and reason.
+
+    The report is written to a reject folder next to the documents of the
+    same run, and read back from there.
+    """
+    from geopulse.operators.ingest import check_messages, rejects, valid_documents
+    from geopulse.session import new_work_folder
+
+    work = new_work_folder(spark, "rejects")
+    checked = check_messages(_read(spark, tables_dir, "topic_messages")).persist()
+    try:
+        valid_documents(checked).write.parquet(f"{work}/documents")
+        rejects(checked).write.parquet(f"{work}/rejects")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{work}/rejects")
 
 
 def reject_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,6 +135,19 @@ def replay_topic_from_time(spark: SparkSession, tables_dir: str, start_time="202
     use_utc(spark)
     return replay_from_time(read_table(spark, tables_dir, "topic_messages"), start_time)
 
+
+def replay_into_store(spark: SparkSession, tables_dir: str, store: DocumentStore, checkpoint: str, start_time) -> None:
+    """Re-read the topic as a stream from per-partition start offsets found
+    from ``start_time`` and feed it to the indexer. The indexer's upsert keeps
+    the latest version per id, so replaying messages it has seen is harmless.
+    """
+    from geopulse.operators.topic import replay_start_offsets
+    from geopulse.streaming.indexing import replay_stream
+
+    starts = replay_start_offsets(read_table(spark, tables_dir, "topic_messages"), start_time)
+    replayed = replay_stream(_topic_stream(spark, tables_dir), starts)
+    _run_to_end(index_geo_stream(replayed, store, checkpoint, trigger=None, report=None))
+
 ONE_HOUR = dt.timedelta(hours=1)
 
 

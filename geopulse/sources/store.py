@@ -2,20 +2,22 @@
 
 Layout under ``root``::
 
-    documents/base/...            rows present before any message (seq lowest)
-    documents/batch=<n>/...       valid versions from micro-batch n
-    rejects/batch=<n>/...         invalid messages of micro-batch n
-    batch_counts/batch=<n>/...    one row of counts per micro-batch
-
-Each micro-batch overwrites only its own folders, so a batch replayed after
-a failure replaces its earlier attempt instead of adding to it: together
-with the stream's checkpoint every message lands exactly once. The current
+    documents/base/...                       rows present before any message (seq lowest)
+    documents/writer=<w>/batch=<n>/...       valid versions from micro-batch n of writer w
+    rejects/writer=<w>/batch=<n>/...         invalid messages of that micro-batch
+    batch_counts/writer=<w>/batch=<n>/...    one row of counts per micro-batch
+
+A writer is one stream (one checkpoint); several streams may feed the same
+store. Each micro-batch overwrites only its own folders, so a batch replayed
+after a failure replaces its earlier attempt instead of adding to it:
+together with the stream's checkpoint every message lands exactly once. The current
 documents are the latest version per id over ``documents``; compaction
 rewrites them into a new folder with one row per id.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,11 @@ COUNT_SCHEMA = T.StructType(
 BASE_ORDER = -(2**63)
 
 
+def writer_name(checkpoint: str) -> str:
+    """A stable name for the stream that owns ``checkpoint``."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class DocumentStore:
     root: str
@@ -71,11 +78,15 @@ class DocumentStore:
         spark.createDataFrame([], COUNT_SCHEMA).write.mode("errorifexists").parquet(f"{self.counts_root}/base")
         return self
 
-    def write_batch(self, batch_id: int, versions: DataFrame, rejected: DataFrame, counts: DataFrame) -> None:
-        """Replace whatever an earlier attempt of ``batch_id`` wrote."""
-        versions.select(*VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{self.documents_root}/batch={batch_id}")
-        rejected.select(*REJECT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.rejects_root}/batch={batch_id}")
-        counts.select(*COUNT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.counts_root}/batch={batch_id}")
+    def write_batch(self, writer: str, batch_id: int, versions: DataFrame, rejected: DataFrame, counts: DataFrame) -> None:
+        """Replace whatever an earlier attempt of this writer's ``batch_id`` wrote."""
+        part = f"writer={writer}/batch={batch_id}"
+        versions.select(*VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{self.documents_root}/{part}")
+        rejected.select(*REJECT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.rejects_root}/{part}")
+        counts.select(*COUNT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.counts_root}/{part}")
+
+    def batch_path(self, writer: str, batch_id: int) -> str:
+        return f"{self.counts_root}/writer={writer}/batch={batch_id}"
 
     @staticmethod
     def _read_all(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

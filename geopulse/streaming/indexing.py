@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.config import INDEX_TRIGGER
 from geopulse.operators.ingest import basic_documents, check_messages, rejects, valid_documents
-from geopulse.sources.store import DocumentStore
+from geopulse.sources.store import DocumentStore, writer_name
 
 Reporter = Callable[[int, int, int, int], None]
 
@@ -31,8 +31,8 @@ def _trigger(trigger: str | None) -> dict:
     return {"availableNow": True} if trigger is None else {"processingTime": trigger}
 
 
-def index_geo_batch(store: DocumentStore, report: Reporter | None = print_batch):
-    """The ``foreachBatch`` body of the geo indexer."""
+def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None = print_batch):
+    """The ``foreachBatch`` body of the geo indexer for one writer (stream)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         checked = check_messages(batch).persist()
@@ -43,9 +43,9 @@ def index_geo_batch(store: DocumentStore, report: Reporter | None = print_batch)
                 F.count_if(F.col("error").isNull()).alias("accepted"),
                 F.count_if(F.col("error").isNotNull()).alias("rejected"),
             )
-            store.write_batch(batch_id, valid_documents(checked, keep=("seq",)), rejects(checked), counts)
+            store.write_batch(writer, batch_id, valid_documents(checked, keep=("seq",)), rejects(checked), counts)
             if report is not None:
-                row = store.batch_counts(batch.sparkSession).filter(F.col("batch_id") == batch_id).first()
+                row = batch.sparkSession.read.parquet(store.batch_path(writer, batch_id)).first()
                 if row is not None:
                     report(batch_id, row["messages"], row["accepted"], row["rejected"])
         finally:
@@ -68,7 +68,7 @@ def index_geo_stream(
     tests); otherwise a micro-batch runs every ``trigger``.
     """
     writer = (
-        messages.writeStream.foreachBatch(index_geo_batch(store, report))
+        messages.writeStream.foreachBatch(index_geo_batch(store, writer_name(checkpoint), report))
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(trigger))
     )
@@ -106,3 +106,27 @@ def index_basic_stream(
         .trigger(**_trigger(trigger))
         .start()
     )
+
+
+def replay_stream(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
+    """Messages of a topic stream from each partition's start offset on.
+
+    ``start_offsets`` (``partition, start_offset``) is a static table with one
+    row per topic partition; the stream-static join broadcasts it. Partitions
+    without a start offset yield nothing. With Kafka, the source's
+    ``startingTimestamp`` option does the same at the broker.
+    """
+    starts = F.broadcast(start_offsets)
+    return messages.join(starts, "partition").filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+
+
+def replay_kafka(spark, bootstrap_servers: str, topic: str, start_time_ms: int) -> DataFrame:
+    """A Kafka stream starting, in every partition, at the first offset whose
+    timestamp is at or after ``start_time_ms``."""
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingTimestamp", str(start_time_ms))
+        .load()
+    )
