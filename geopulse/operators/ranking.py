@@ -45,13 +45,14 @@ def with_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
+    ranged = df.repartitionByRange(n, *order)
+    tagged = ranged.sortWithinPartitions(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes need no sort; the range shuffle itself is shared with ``tagged``.
+    sizes = ranged.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: a size bound known before the job runs.

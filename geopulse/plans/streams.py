@@ -19,7 +19,7 @@ from geopulse.operators.topic import replay_from_time
 from geopulse.session import new_work_folder, use_utc
 from geopulse.sources.sinks import read_json_lines, write_json_lines
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_table
+from geopulse.sources.tables import BASIC_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_table
 from geopulse.streaming import live
 from geopulse.streaming.collect import collect_stream
 from geopulse.streaming.indexing import index_basic_stream, index_geo_stream
@@ -35,7 +35,8 @@ def collect_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_folder(spark, "collect")
     feed = stream_table(spark, tables_dir, "feed_lines", FEED_SCHEMA)
     _run_to_end(collect_stream(feed, f"{work}/topic", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/topic").select("value", "received_at")
+    topic_schema = "value binary, received_at timestamp"
+    return spark.read.schema(topic_schema).parquet(f"{work}/topic").select("value", "received_at")
 
 def _topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return stream_table(spark, tables_dir, "topic_messages", TOPIC_SCHEMA, max_files)
@@ -62,10 +63,7 @@ def index_basic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_folder(spark, "basic")
     folder = f"{work}/basic"
     _run_to_end(index_basic_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
-    from geopulse.operators.ingest import basic_documents
-
-    schema = basic_documents(read_table(spark, tables_dir, "topic_messages").limit(0)).schema
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{folder}/documents")
+    return spark.read.schema(BASIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/documents")
 
 def merge_topic_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the topic into the stored documents as a new table version."""

@@ -44,6 +44,18 @@ DOCUMENT_SCHEMA = T.StructType(
 )
 
 
+BASIC_SCHEMA = T.StructType(
+    [
+        T.StructField("created_at", T.StringType()),
+        T.StructField("id_str", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+    ]
+)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -88,16 +88,21 @@ def index_basic_stream(
 ) -> StreamingQuery:
     """Start the basic indexer: every message with an id becomes a basic document."""
     kwargs = {k: v for k, v in (("lat", lat), ("lng", lng)) if v is not None}
+    writer = writer_name(checkpoint)
+    spark = messages.sparkSession
+    empty = basic_documents(spark.createDataFrame([], messages.schema), **kwargs)
+    empty.write.mode("ignore").parquet(f"{folder}/documents/base")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         docs = basic_documents(batch, **kwargs)
-        docs.write.mode("overwrite").parquet(f"{folder}/documents/batch={batch_id}")
+        part = f"writer={writer}/batch={batch_id}"
+        docs.write.mode("overwrite").parquet(f"{folder}/documents/{part}")
         counts = batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count(F.lit(1)).alias("messages"))
-        counts.write.mode("overwrite").parquet(f"{folder}/batch_counts/batch={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{folder}/batch_counts/{part}")
         if report is not None:
-            spark = batch.sparkSession
-            row = spark.read.parquet(f"{folder}/batch_counts/batch={batch_id}").first()
-            written = spark.read.parquet(f"{folder}/documents/batch={batch_id}").count()
+            session = batch.sparkSession
+            row = session.read.parquet(f"{folder}/batch_counts/{part}").first()
+            written = session.read.parquet(f"{folder}/documents/{part}").count()
             report(batch_id, row["messages"], written, row["messages"] - written)
 
     return (

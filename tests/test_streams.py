@@ -34,3 +34,16 @@ def test_replay_into_an_indexed_store_changes_nothing(spark, data_root):
     assert before == after
     replayed = streams.replay_topic_from_time(spark, folder).count()
     assert store.versions(spark).count() > replayed
+
+
+def test_streams_over_an_empty_topic(spark, tmp_path):
+
+
+    from geopulse.sources.tables import TOPIC_SCHEMA
+
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{landing}/topic_messages.parquet")
+    spark.createDataFrame([], "value string, received_at timestamp").write.parquet(f"{landing}/feed_lines.parquet")
+    assert streams.index_basic_documents(spark, landing).count() == 0
+    assert streams.index_geo_documents(spark, landing).count() == 0
+    assert streams.collect_feed(spark, landing).count() == 0
