@@ -124,3 +124,18 @@ def feed_resend_counts(feed: DataFrame) -> DataFrame:
         "first_received",
         "last_received",
     )
+
+
+def track_hashtags(feed: DataFrame, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
+    """Feed rows whose post text carries one of ``tags`` as a whole tag, any case."""
+    return parse_feed(feed).filter(is_tracked(tags)).drop("line", "is_object")
+
+
+def filter_language(feed: DataFrame, languages: Sequence[str] = ("en",)) -> DataFrame:
+    """Feed rows whose post is in one of ``languages`` (exact codes)."""
+    return parse_feed(feed).filter(F.col("is_object") & is_english(languages)).drop("line", "is_object")
+
+
+def filter_geotagged(feed: DataFrame) -> DataFrame:
+    """Feed rows whose post has a place object with at least one key."""
+    return parse_feed(feed).filter(F.col("is_object") & is_geotagged()).drop("line", "is_object")

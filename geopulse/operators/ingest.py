@@ -238,3 +238,79 @@ def basic_documents(messages: DataFrame, lat: float = BASIC_LAT, lng: float = BA
             F.lit(float(lng)).alias("lng"),
         )
     )
+
+
+def geo_documents(checked: DataFrame) -> DataFrame:
+    """The nine document columns of checked posts (valid or not)."""
+    return checked.select(*DOCUMENT_COLUMNS)
+
+
+def route_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked messages into documents (with ``seq``) and rejects.
+
+    A failing record never stops a job: it leaves as a reject with its
+    payload and reason, and the rest carry on.
+    """
+    return valid_documents(checked), rejects(checked)
+
+
+def normalize_created_at(df: DataFrame, column: str = "created_at") -> DataFrame:
+    """Replace a post-time string column by its UTC instant and add the ISO text.
+
+    ``<column>_iso`` is ``yyyy-MM-ddTHH:mm:ssZ``; both are null when the text
+    is not a valid post time.
+    """
+    parsed = computed_once(df, post_time_parts(F.col(column)), "_time_parts")
+    ts = post_time_from_parts(F.col("_time_parts"))
+    out = parsed.withColumn(column, ts).drop("_time_parts")
+    return out.withColumn(f"{column}_iso", F.date_format(F.col(column), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+
+
+def bbox_centroid(df: DataFrame, coordinates: str = "coordinates") -> DataFrame:
+    """Add ``longitude`` and ``latitude`` from a place box by the corner rule."""
+    lon, lat = box_centre(F.col(coordinates))
+    return df.withColumn("longitude", lon).withColumn("latitude", lat)
+
+
+# Declared types of the document columns.
+DOCUMENT_TYPES = {
+    "id": "string",
+    "user_name": "string",
+    "created_at": "timestamp",
+    "text": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "city": "string",
+    "country_code": "string",
+    "country": "string",
+}
+
+
+def validate_documents(df: DataFrame, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Check a document table: every field required, typed and single-valued.
+
+    Unknown columns are an error before any job runs, unless listed in
+    ``ignored`` (those are dropped). Each row gets ``error``: the first
+    ``missing:<column>`` (null) or ``bad_type:<column>`` (a value that does
+    not convert to the declared type, or an array), else null. Values are
+    converted to the declared types.
+    """
+    unknown = [c for c in df.columns if c not in DOCUMENT_TYPES and c not in ignored]
+    if unknown:
+        raise ValueError(f"unknown document fields: {unknown}")
+    missing_cols = [c for c in DOCUMENT_TYPES if c not in df.columns]
+    if missing_cols:
+        raise ValueError(f"document fields absent from the table: {missing_cols}")
+    kept = df.drop(*[c for c in ignored if c in df.columns])
+    reason = None
+    converted = []
+    for name, typ in DOCUMENT_TYPES.items():
+        col = F.col(name)
+        dtype = kept.schema[name].dataType
+        multi = isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
+        value = F.lit(None).cast(typ) if multi else col.try_cast(typ)
+        converted.append(value.alias(name))
+        bad = F.lit(True) if multi else (col.isNotNull() & value.isNull())
+        for cond, text in ((col.isNull(), f"missing:{name}"), (bad, f"bad_type:{name}")):
+            reason = F.when(cond, F.lit(text)) if reason is None else reason.when(cond, F.lit(text))
+    return kept.select(*converted, reason.alias("error"))
