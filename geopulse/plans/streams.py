@@ -19,7 +19,7 @@ from geopulse.operators.topic import replay_from_time
 from geopulse.session import new_work_folder, use_utc
 from geopulse.sources.sinks import read_json_lines, write_json_lines
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import BASIC_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_table
+from geopulse.sources.tables import BASIC_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_table
 from geopulse.streaming import live
 from geopulse.streaming.collect import collect_stream
 from geopulse.streaming.indexing import index_basic_stream, index_geo_stream
@@ -101,16 +101,14 @@ def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_json_lines(spark, folder)
 
 def live_panels_exact(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """Stream the topic into the stored documents and return the final panels."""
+    """Stream the stored documents and the topic into the live panels; return them."""
     use_utc(spark)
     work = new_work_folder(spark, "live-panels")
-    store = DocumentStore(f"{work}/store").create(spark, read_table(spark, tables_dir, "geo_documents"))
-    panels = f"{work}/panels"
-    _run_to_end(
-        live.live_panels_stream(_topic_stream(spark, tables_dir), store, panels, f"{work}/checkpoint", now, trigger=None)
-    )
-    total, hist = live.exact_panels(store.current(spark), now)
-    return total.unionByName(hist)
+    folder = f"{work}/seconds"
+    base = stream_table(spark, tables_dir, "geo_documents", DOCUMENT_SCHEMA)
+    _run_to_end(live.live_panels_stream(_topic_stream(spark, tables_dir), base, folder, f"{work}/checkpoint", trigger=None))
+    return live.live_panels(spark, folder, now)
+
 
 def live_histogram_incremental(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, watermark: str = "7 days") -> DataFrame:
     """Run the watermarked incremental histogram over the topic; return its buckets."""
