@@ -47,3 +47,29 @@ def test_streams_over_an_empty_topic(spark, tmp_path):
     assert streams.index_basic_documents(spark, landing).count() == 0
     assert streams.index_geo_documents(spark, landing).count() == 0
     assert streams.collect_feed(spark, landing).count() == 0
+
+
+def test_country_stream_survives_a_restart(spark, data_root, tmp_path):
+    import time
+
+    from geopulse.sources.tables import TOPIC_SCHEMA, stream_folder
+    from geopulse.streaming import live
+
+    folder = os.path.join(data_root, "odd")
+    landing = str(tmp_path / "landing")
+    read_table(spark, folder, "topic_messages").repartitionByRange(3, "seq").write.parquet(landing)
+    out, ck = str(tmp_path / "deltas"), str(tmp_path / "ck")
+
+    def source():
+        return stream_folder(spark, landing, TOPIC_SCHEMA, max_files_per_trigger=1)
+
+    first = live.live_country_stream(source(), out, ck, trigger="0 seconds")
+    deadline = time.monotonic() + 120
+    while time.monotonic() < deadline and not any(p["numInputRows"] > 0 for p in first.recentProgress):
+        time.sleep(0.2)
+    first.stop()
+    second = live.live_country_stream(source(), out, ck, trigger=None)
+    second.awaitTermination()
+    got = {r["country"]: r["n"] for r in live.country_counts(spark, out).collect()}
+    docs = streams.index_geo_documents(spark, folder).collect()
+    assert got == dict(Counter(r["country"] for r in docs))
