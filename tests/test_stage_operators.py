@@ -53,3 +53,35 @@ def test_validate_documents(spark):
     with pytest.raises(ValueError):
         ingest.validate_documents(df.withColumn("extra", df["id"]))
     assert ingest.validate_documents(df.withColumn("extra", df["id"]), ignored=("extra",)).count() == 3
+
+
+def test_post_time_parser_on_its_own(spark):
+    from pyspark.sql import functions as F
+
+    from geopulse.functions.timeparse import parse_post_time
+
+    df = spark.createDataFrame(
+        [("Mon Feb 29 23:59:59 -0100 2024",), ("Tue Feb 29 23:59:59 +0000 2023",), (None,)], "s string"
+    )
+    got = [r["t"] for r in df.select(parse_post_time(F.col("s")).alias("t")).collect()]
+    assert got[0].replace(tzinfo=dt.timezone.utc) == dt.datetime(2024, 3, 1, 0, 59, 59, tzinfo=dt.timezone.utc)
+    assert got[1:] == [None, None]
+
+
+def test_feed_text_files_and_document_appends(spark, tmp_path):
+    from geopulse.sources.sinks import append_documents
+    from geopulse.sources.tables import read_post_feed
+
+    lines = tmp_path / "feed.jsonl"
+    # Two made-up feed lines and a blank keep-alive line.
+    lines.write_text(post() + "\n\n" + post(lang="es") + "\n")
+    df = read_post_feed(spark, str(lines))
+    assert df.count() == 3
+    from pyspark.sql import functions as F
+
+    kept = feed.accept_lines(df.withColumn("received_at", F.lit(dt.datetime(2024, 4, 1))))
+    assert kept.count() == 1
+    out = str(tmp_path / "docs")
+    append_documents(ingest.basic_documents(messages(spark, [post()]).select("value")), out)
+    append_documents(ingest.basic_documents(messages(spark, [post(text="again")]).select("value")), out)
+    assert spark.read.parquet(out).count() == 2
