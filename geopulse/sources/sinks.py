@@ -39,19 +39,40 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
 
 
-def publish_topic(messages: DataFrame, folder: str, checkpoint: str | None = None, trigger: dict | None = None):
-    """Write topic messages to a file-backed topic folder.
+def publish_topic(
+    messages: DataFrame,
+    folder: str | None = None,
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+):
+    """Write topic messages to a file-backed topic folder or to Kafka.
 
     A streaming frame starts a streaming query with a checkpoint (returned);
-    a batch frame is appended once. Kafka works the same way with
-    ``format('kafka')`` and a ``topic`` option when the connector is present.
+    a batch frame is written once. With ``bootstrap_servers`` and ``topic``
+    the ``value`` column goes to Kafka (the connector jar must be present).
     """
+    to_kafka = bootstrap_servers is not None
+    if to_kafka and not topic:
+        raise ValueError("a Kafka topic name is needed")
     if messages.isStreaming:
-        writer = messages.writeStream.format("parquet").option("path", folder).outputMode("append")
-        writer = writer.option("checkpointLocation", checkpoint)
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
-    messages.write.mode("append").parquet(folder)
+        writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        if to_kafka:
+            writer = writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+        else:
+            writer = writer.format("parquet").option("path", folder)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    if to_kafka:
+        (
+            messages.select("value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+    else:
+        messages.write.mode("append").parquet(folder)
     return None
 
 

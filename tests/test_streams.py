@@ -73,3 +73,28 @@ def test_country_stream_survives_a_restart(spark, data_root, tmp_path):
     got = {r["country"]: r["n"] for r in live.country_counts(spark, out).collect()}
     docs = streams.index_geo_documents(spark, folder).collect()
     assert got == dict(Counter(r["country"] for r in docs))
+
+
+def test_incremental_histogram_laws(spark, data_root):
+    import datetime as dt
+
+    folder = os.path.join(data_root, "sf0.01")
+    rows = streams.live_histogram_incremental(spark, folder, watermark="36500 days").collect()
+    ids = streams.index_geo_documents(spark, folder).count()
+    assert sum(r["n"] for r in rows) == ids
+    origin = dt.datetime(2024, 3, 9, 9, 40, 47)
+    for r in rows:
+        assert (r["bucket_start"] - origin).total_seconds() % (12 * 3600) == 0
+
+
+def test_flagship_ranks_the_merged_store(spark, data_root):
+    from geopulse.operators.facets import top_values
+    from geopulse.operators.filters import filter_time_range
+
+    folder = os.path.join(data_root, "sf0.01")
+    merged = streams.merge_topic_into_store(spark, folder)
+    expected = top_values(filter_time_range(merged), "country", 200).collect()
+    got = streams.merged_top_countries(spark, folder).collect()
+    assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
+    counts = Counter(r["country"] for r in filter_time_range(merged).collect())
+    assert {r["value"]: r["n"] for r in got} == dict(counts)
