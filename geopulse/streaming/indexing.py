@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geopulse.config import INDEX_TRIGGER
+from geopulse.config import DOCUMENT_COLUMNS, INDEX_TRIGGER
 from geopulse.operators.ingest import basic_documents, check_messages, rejects, valid_documents
 from geopulse.sources.store import DocumentStore, writer_name
 
@@ -35,7 +35,9 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
     """The ``foreachBatch`` body of the geo indexer for one writer (stream)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        checked = check_messages(batch).persist()
+        # Cache only what the batch writes: the payload for rejects, the
+        # document columns and the reason.
+        checked = check_messages(batch).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
         try:
             counts = checked.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),

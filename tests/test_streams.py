@@ -98,3 +98,12 @@ def test_flagship_ranks_the_merged_store(spark, data_root):
     assert Counter(map(tuple, got)) == Counter(map(tuple, expected))
     counts = Counter(r["country"] for r in filter_time_range(merged).collect())
     assert {r["value"]: r["n"] for r in got} == dict(counts)
+
+
+def test_incremental_histogram_over_an_empty_topic(spark, tmp_path):
+    from geopulse.sources.tables import TOPIC_SCHEMA
+
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{landing}/topic_messages.parquet")
+    assert streams.live_histogram_incremental(spark, landing).count() == 0
+    assert streams.live_country_counts(spark, landing).count() == 0
