@@ -176,3 +176,17 @@ def preset_totals(df: DataFrame, now=DEFAULT_NOW, ahead=dt.timedelta(days=1)) ->
     wide = scan.agg(*aggs)
     stack = ", ".join(f"'{name}', `{name}`" for name, _, _ in PRESETS)
     return wide.selectExpr(f"stack({len(PRESETS)}, {stack}) as (preset, n)")
+
+
+def tag_daily_counts(df: DataFrame, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
+    """Documents per UTC day and tracked tag, for hashtag trend charts.
+
+    A document counts once per tracked tag it carries; only (day, tag) pairs
+    with documents appear.
+    """
+    wanted = [t.lower() for t in tags]
+    found = df.select(
+        utc_date(F.col("created_at")).alias("day"),
+        F.explode(F.array_distinct(F.filter(hashtags(F.col("text")), lambda t: t.isin(wanted)))).alias("tag"),
+    )
+    return found.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n"))

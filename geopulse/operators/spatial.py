@@ -130,3 +130,12 @@ def rank_box_overlap(
     scored = places.filter(rel).withColumn("score", scores[score].cast("double"))
     ranked = top_rows(scored, [F.col("score").desc_nulls_last(), F.col("full_name").asc()], None, "rank")
     return ranked.select("full_name", "west", "south", "east", "north", "score", F.col("rank").cast("int").alias("rank"))
+
+
+def area_daily_counts(docs: DataFrame, areas: DataFrame) -> DataFrame:
+    """Documents inside each area per UTC day; only days with documents appear."""
+    from geopulse.functions.timeparse import utc_date
+
+    inside = documents_in_areas(docs, areas)
+    counts = inside.groupBy("area_id", utc_date(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(areas.select("area_id", "name"), "area_id").select("area_id", "name", "day", "n")

@@ -217,3 +217,8 @@ def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tracked_tag_counts(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
     """Documents in the range per tracked hashtag, zeros included."""
     return facets.tracked_tag_counts(_in_range(spark, tables_dir, now), tags)
+
+
+def tag_daily_counts(spark: SparkSession, tables_dir: str, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
+    """Documents per UTC day and tracked hashtag, over the whole store."""
+    return facets.tag_daily_counts(_docs(spark, tables_dir), tags)

@@ -188,3 +188,8 @@ def nearest_posts(
     return spatial.nearest_posts(_read(spark, tables_dir, "geo_documents"), lat, lon, radius_km, k)
 
 
+
+
+def area_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per map area and UTC day, for trend charts of an area."""
+    return spatial.area_daily_counts(_read(spark, tables_dir, "geo_documents"), _read(spark, tables_dir, "areas"))

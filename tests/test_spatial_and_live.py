@@ -135,3 +135,17 @@ def test_basic_documents_keep_every_message_with_an_id(spark, data_root, sample)
         expected.append((text(o.get("created_at")), text(o["id_str"]), text(o.get("text")), name, 33.704538, -118.668404))
     got = streams.index_basic_documents(spark, os.path.join(data_root, sample)).collect()
     assert not diff(got, expected)
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_area_daily_counts(spark, data_root, sample):
+    docs = table(spark, data_root, sample, "geo_documents")
+    areas = table(spark, data_root, sample, "areas")
+    expected = Counter()
+    for a in areas:
+        ring = ring_of(a)
+        for d in docs:
+            if brute.in_polygon(d["longitude"], d["latitude"], ring):
+                expected[(a["area_id"], a["name"], d["created_at"].replace(tzinfo=UTC).date())] += 1
+    got = reports.area_daily_counts(spark, os.path.join(data_root, sample)).collect()
+    assert not diff(got, [(*k, n) for k, n in expected.items()])
