@@ -85,6 +85,30 @@ class DocumentStore:
         rejected.select(*REJECT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.rejects_root}/{part}")
         counts.select(*COUNT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.counts_root}/{part}")
 
+    def compact(self, spark: SparkSession, new_root: str) -> "DocumentStore":
+        """Write the current documents as the base of a new store at ``new_root``.
+
+        The base is partitioned by the UTC day of ``created_at`` and
+        range-partitioned on (day, id) before the write, so a busy day is
+        split over several tasks. Reading ``<new_root>/documents/base`` as a
+        table discovers the ``day`` partitions, and time filters on it skip
+        whole folders. This store is left as it was; readers switch once the
+        new one is complete.
+        """
+        new = DocumentStore(new_root)
+        current = self.current(spark).select(F.lit(BASE_ORDER).cast("long").alias("seq"), *DOCUMENT_COLUMNS)
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
+        (
+            current.withColumn("day", day)
+            .repartitionByRange("day", "id")
+            .write.mode("errorifexists")
+            .partitionBy("day")
+            .parquet(f"{new.documents_root}/base")
+        )
+        spark.createDataFrame([], REJECT_SCHEMA).write.mode("errorifexists").parquet(f"{new.rejects_root}/base")
+        spark.createDataFrame([], COUNT_SCHEMA).write.mode("errorifexists").parquet(f"{new.counts_root}/base")
+        return new
+
     def batch_path(self, writer: str, batch_id: int) -> str:
         return f"{self.counts_root}/writer={writer}/batch={batch_id}"
 

@@ -83,3 +83,44 @@ def test_unlimited_facet_counts_add_up(spark, values):
     rows = facets.facet_counts(df, ("country",), None).collect()
     assert sum(r["n"] for r in rows) == sum(v is not None for v in values)
     assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+WEEKDAYS = ["Mon", "tue", "WED", "Thu", "Fri", "Sat", "Sun", "Xxx"]
+MONTH_NAMES = ["Jan", "feb", "MAR", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Foo"]
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(WEEKDAYS),
+            st.sampled_from(MONTH_NAMES),
+            st.integers(0, 32),
+            st.integers(0, 25),
+            st.integers(0, 61),
+            st.integers(0, 61),
+            st.sampled_from(["+", "-", "*"]),
+            st.integers(0, 20),
+            st.integers(0, 70),
+            st.integers(1969, 2040),
+            st.sampled_from([" ", "  "]),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_post_time_parser_matches_the_rule(spark, parts):
+    from geopulse.functions.timeparse import parse_post_time
+
+    from . import brute
+
+    texts = []
+    for wd, mon, d, h, mi, s, sign, oh, om, y, gap, pad in parts:
+        day = f"{d:02d}" if pad else str(d)
+        texts.append(f"{wd}{gap}{mon} {day} {h:02d}:{mi:02d}:{s:02d} {sign}{oh:02d}{om:02d}{gap}{y}")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["p"] for r in df.select(parse_post_time(F.col("t")).alias("p")).collect()]
+    for text, value in zip(texts, got):
+        expected = brute.parse_time(text)
+        assert (value.replace(tzinfo=UTC) if value else None) == expected, text

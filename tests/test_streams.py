@@ -107,3 +107,19 @@ def test_incremental_histogram_over_an_empty_topic(spark, tmp_path):
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{landing}/topic_messages.parquet")
     assert streams.live_histogram_incremental(spark, landing).count() == 0
     assert streams.live_country_counts(spark, landing).count() == 0
+
+
+def test_store_compaction_keeps_the_current_documents(spark, data_root, tmp_path):
+    from geopulse.sources.store import DocumentStore
+    from geopulse.sources.tables import TOPIC_SCHEMA, stream_table
+    from geopulse.streaming.indexing import index_geo_stream
+
+    folder = os.path.join(data_root, "sf0.01")
+    store = DocumentStore(str(tmp_path / "store")).create(spark, read_table(spark, folder, "geo_documents"))
+    q = index_geo_stream(stream_table(spark, folder, "topic_messages", TOPIC_SCHEMA), store, str(tmp_path / "ck"), trigger=None, report=None)
+    q.awaitTermination()
+    compacted = store.compact(spark, str(tmp_path / "compacted"))
+    assert Counter(map(tuple, compacted.current(spark).collect())) == Counter(map(tuple, store.current(spark).collect()))
+    table = spark.read.parquet(f"{compacted.documents_root}/base")
+    assert "day" in table.columns
+    assert Counter(r["id"] for r in table.collect()) == Counter(r["id"] for r in store.current(spark).collect())
