@@ -135,22 +135,28 @@ def read_topic(
     folder: str | None = None,
     starting: str = "latest",
     schema: T.StructType = TOPIC_SCHEMA,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the message topic.
 
     With ``bootstrap_servers`` this is Spark's Kafka source (the connector jar
-    must be on the classpath). With ``folder`` it is a file-backed topic: Parquet
-    files with the Kafka source's columns plus a ``seq`` arrival number. A file
-    stream has no "latest" offset and reads every file on its first run.
+    must be on the classpath); ``min_partitions`` splits topic partitions into
+    more Spark tasks when the topic has fewer partitions than the cluster has
+    cores, so parsing is not limited by the partition count. With ``folder``
+    it is a file-backed topic: Parquet files with the Kafka source's columns
+    plus a ``seq`` arrival number. A file stream has no "latest" offset and
+    reads every file on its first run.
     """
     if bootstrap_servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting)
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return reader.load()
     if folder is None:
         raise ValueError("give bootstrap_servers or a topic folder")
     return stream_folder(spark, folder, schema)
