@@ -150,8 +150,7 @@ def check_posts(df: DataFrame) -> DataFrame:
         bad_box, F.lit("bad_bounding_box")
     )
     for column, field in REQUIRED:
-        src = post["created_at"] if field == "created_at" else _field(post, field)
-        reason = reason.when(src.isNull(), F.lit(f"missing:{column}"))
+        reason = reason.when(_field(post, field).isNull(), F.lit(f"missing:{column}"))
 
     result = F.struct(
         post["id_str"].alias("id"),

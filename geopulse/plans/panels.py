@@ -72,10 +72,10 @@ def apply_filters(
     now=DEFAULT_NOW,
     back=THIRTY_DAYS,
     ahead=ONE_DAY,
-    filters_=(("country", ("United States", "India"), True),),
+    value_filters=(("country", ("United States", "India"), True),),
 ) -> DataFrame:
-    """The time filter and the active value filters together."""
-    return filters.apply_filters(_docs(spark, tables_dir), now, back, ahead, filters_)
+    """The time filter and the active value filters, each (field, values, active)."""
+    return filters.apply_filters(_docs(spark, tables_dir), now, back, ahead, value_filters)
 
 
 def preset_totals(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ahead=ONE_DAY) -> DataFrame:
