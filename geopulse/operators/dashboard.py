@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geopulse.config import DEFAULT_NOW
 from geopulse.functions.timeparse import iso_utc
 from geopulse.operators.facets import pct_change
-from geopulse.operators.filters import as_instant, ts_lit
+from geopulse.operators.filters import as_instant, prune_days, ts_lit
 from geopulse.operators.histograms import TWELVE_HOURS, bucket_count, bucket_index, bucket_start
 
 PANEL_LIMITS = {"country_filter": 10, "map": 200, "tag_cloud": 200}
@@ -35,7 +35,7 @@ def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     prev = (ts >= ts_lit(lo - TICKER_AGO)) & (ts < ts_lit(now - TICKER_AGO))
     in_bucket = (ts >= ts_lit(lo)) & (ts < ts_lit(hi))
 
-    scan = df.filter(ts.between(ts_lit(lo - TICKER_AGO), ts_lit(hi))).select(
+    scan = prune_days(df, lo - TICKER_AGO, hi).filter(ts.between(ts_lit(lo - TICKER_AGO), ts_lit(hi))).select(
         "country",
         "country_code",
         F.when(in_bucket, bucket_index(ts, lo, TWELVE_HOURS)).alias("k"),

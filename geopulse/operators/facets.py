@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geopulse.config import DEFAULT_NOW, PRESETS, TRACKED_TAGS
 from geopulse.functions.hashtags import hashtags
 from geopulse.functions.timeparse import utc_date
-from geopulse.operators.filters import as_instant, ts_lit
+from geopulse.operators.filters import as_instant, prune_days, ts_lit
 from geopulse.operators.ranking import ranked_counts
 
 
@@ -144,7 +144,7 @@ def ticker_change(df: DataFrame, now=DEFAULT_NOW, width=dt.timedelta(days=30), a
     ts = F.col("created_at")
     cur = _half_open(ts, now - width, now)
     prev = _half_open(ts, now - width - ago, now - ago)
-    scan = df.filter((ts >= ts_lit(now - width - ago)) & (ts < ts_lit(now)))
+    scan = prune_days(df, now - width - ago, now).filter((ts >= ts_lit(now - width - ago)) & (ts < ts_lit(now)))
     agg = scan.agg(F.count_if(cur).alias("current"), F.count_if(prev).alias("previous"))
     return agg.select("current", "previous", pct_change(F.col("current"), F.col("previous")).alias("pct_change"))
 
@@ -156,7 +156,7 @@ def country_ticker(df: DataFrame, now=DEFAULT_NOW, width=dt.timedelta(days=30),
     cur = _half_open(ts, now - width, now)
     prev = _half_open(ts, now - width - ago, now - ago)
     lo = min(now - width, now - width - ago)
-    scan = df.filter((ts >= ts_lit(lo)) & (ts < ts_lit(now)) & F.col("country").isNotNull())
+    scan = prune_days(df, lo, now).filter((ts >= ts_lit(lo)) & (ts < ts_lit(now)) & F.col("country").isNotNull())
     agg = scan.groupBy("country").agg(F.count_if(cur).alias("current"), F.count_if(prev).alias("previous"))
     return agg.filter((F.col("current") > 0) | (F.col("previous") > 0)).select(
         "country", "current", "previous", pct_change(F.col("current"), F.col("previous")).alias("pct_change")
@@ -168,7 +168,7 @@ def preset_totals(df: DataFrame, now=DEFAULT_NOW, ahead=dt.timedelta(days=1)) ->
     now = as_instant(now)
     ts = F.col("created_at")
     longest = max(dt.timedelta(**{u: a}) for _, a, u in PRESETS)
-    scan = df.filter(ts.between(ts_lit(now - longest), ts_lit(now + ahead)))
+    scan = prune_days(df, now - longest, now + ahead).filter(ts.between(ts_lit(now - longest), ts_lit(now + ahead)))
     aggs = [
         F.count_if(ts >= ts_lit(now - dt.timedelta(**{unit: amount}))).alias(name)
         for name, amount, unit in PRESETS

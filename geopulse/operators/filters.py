@@ -39,6 +39,26 @@ def preset_span(preset: str | None) -> dt.timedelta:
     raise ValueError(f"unknown preset {preset!r}")
 
 
+def prune_days(df: DataFrame, lo, hi, column: str = "day") -> DataFrame:
+    """On a store partitioned by UTC day, keep only the day folders a range needs.
+
+    Spark cannot derive a partition filter from a predicate on
+    ``created_at``, so the matching range of ``day`` is added explicitly; a
+    row with ``created_at`` in ``[lo, hi]`` always has ``day`` in
+    ``[date(lo), date(hi)]``. Tables without the column are returned as is.
+    ``lo`` and ``hi`` are instants or timestamp columns.
+    """
+    if column not in df.columns:
+        return df
+
+    def day_of(t):
+        if isinstance(t, Column):
+            return F.to_date(t)
+        return F.lit(as_instant(t).date())
+
+    return df.filter(F.col(column).between(day_of(lo), day_of(hi)))
+
+
 def in_time_range(
     now: dt.datetime | str = DEFAULT_NOW,
     back: dt.timedelta = dt.timedelta(days=30),
@@ -54,7 +74,9 @@ def in_time_range(
 
 
 def filter_time_range(df: DataFrame, now=DEFAULT_NOW, back=dt.timedelta(days=30), ahead=dt.timedelta(days=1)) -> DataFrame:
-    return df.filter(in_time_range(now, back, ahead))
+    """Rows with ``created_at`` in ``[now - back, now + ahead]``, both ends included."""
+    now = as_instant(now)
+    return prune_days(df, now - back, now + ahead).filter(in_time_range(now, back, ahead))
 
 
 def documents_in_preset(df: DataFrame, now=DEFAULT_NOW, preset: str | None = "30d", ahead=dt.timedelta(days=1)) -> DataFrame:
@@ -84,7 +106,8 @@ def apply_filters(
     for field, values, active in filters:
         if active:
             cond = cond & value_filter(field, values)
-    return df.filter(cond)
+    now = as_instant(now)
+    return prune_days(df, now - back, now + ahead).filter(cond)
 
 
 def rounded_bounds(now, unit: str, lo: dict, hi: dict) -> tuple[Column, Column]:
@@ -117,7 +140,7 @@ def rounded_bounds(now, unit: str, lo: dict, hi: dict) -> tuple[Column, Column]:
 def filter_rounded_range(df: DataFrame, now=DEFAULT_NOW, unit="day", lo=None, hi=None) -> DataFrame:
     """Rows between calendar-rounded, shifted bounds such as today minus 7 days."""
     lo_c, hi_c = rounded_bounds(now, unit, lo or {"days": -7}, hi or {"days": 1})
-    return df.filter(F.col("created_at").between(lo_c, hi_c))
+    return prune_days(df, lo_c, hi_c).filter(F.col("created_at").between(lo_c, hi_c))
 
 
 def match_lowercase(df: DataFrame, field: str = "country", value: str = "united states") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geopulse.config import DEFAULT_NOW, PRESETS
 from geopulse.functions.text import finite_decimal, whitespace_tokens
-from geopulse.operators.filters import as_instant, ts_lit
+from geopulse.operators.filters import as_instant, prune_days, ts_lit
 
 
 def weighted_terms(saved: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def saved_query_counts(saved: DataFrame, docs: DataFrame, now=DEFAULT_NOW, ahead
         tier = F.when(cond, F.lit(i)) if tier is None else tier.when(cond, F.lit(i))
     longest = max(spans)
     counted = (
-        docs.filter(ts.between(ts_lit(now - longest), ts_lit(now + ahead)))
+        prune_days(docs, now - longest, now + ahead)
+        .filter(ts.between(ts_lit(now - longest), ts_lit(now + ahead)))
         .groupBy("country", tier.alias("tier"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -37,5 +37,16 @@ def test_compacted_store_answers_time_filters_like_the_merge(spark, data_root):
     a = sorted(r["id"] for r in merged.filter(pick).collect())
     b = sorted(r["id"] for r in compacted.filter(pick).collect())
     assert a == b
-    plan = compacted.filter(pick)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "day" in plan
+    from geopulse.operators.facets import total_hits
+    from geopulse.operators.filters import filter_time_range
+    from geopulse.operators.histograms import time_histogram
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        for df in (total_hits(filter_time_range(compacted)), time_histogram(compacted)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    merged_hits = total_hits(filter_time_range(merged)).first()["total"]
+    assert total_hits(filter_time_range(compacted)).first()["total"] == merged_hits
