@@ -149,3 +149,18 @@ def test_area_daily_counts(spark, data_root, sample):
                 expected[(a["area_id"], a["name"], d["created_at"].replace(tzinfo=UTC).date())] += 1
     got = reports.area_daily_counts(spark, os.path.join(data_root, sample)).collect()
     assert not diff(got, [(*k, n) for k, n in expected.items()])
+
+
+def test_long_rings_use_the_array_test(spark):
+    import math
+
+    from geopulse.operators.spatial import polygon_filter
+
+    # A made-up 200-vertex circle of radius 1 degree around (10, 10), and
+    # points inside, outside and on a vertex.
+    ring = [(10 + math.cos(2 * math.pi * i / 200), 10 + math.sin(2 * math.pi * i / 200)) for i in range(200)]
+    pts = [("in", 10.0, 10.0), ("out", 10.0, 11.5), ("vertex", ring[7][1], ring[7][0])]
+    docs = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    got = sorted(r["id"] for r in polygon_filter(docs, ring).collect())
+    expected = sorted(i for i, lat, lon in pts if brute.in_polygon(lon, lat, ring))
+    assert got == expected == ["in", "vertex"]
