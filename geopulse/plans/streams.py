@@ -106,7 +106,10 @@ def live_panels_exact(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     folder = f"{work}/seconds"
     base = stream_table(spark, tables_dir, "geo_documents", DOCUMENT_SCHEMA)
     _run_to_end(live.live_panels_stream(_topic_stream(spark, tables_dir), base, folder, f"{work}/checkpoint", trigger=None))
-    return live.live_panels(spark, folder, now)
+    panels = f"{work}/panels"
+    for query in live.panel_refresh_streams(spark, folder, panels, f"{work}/refresh", now, None, None):
+        _run_to_end(query)
+    return live.refreshed_panels(spark, panels, now)
 
 
 def live_histogram_incremental(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, watermark: str = "7 days") -> DataFrame:

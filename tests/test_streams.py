@@ -107,6 +107,11 @@ def test_incremental_histogram_over_an_empty_topic(spark, tmp_path):
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{landing}/topic_messages.parquet")
     assert streams.live_histogram_incremental(spark, landing).count() == 0
     assert streams.live_country_counts(spark, landing).count() == 0
+    from geopulse.sources.tables import DOCUMENT_SCHEMA
+
+    spark.createDataFrame([], DOCUMENT_SCHEMA).write.parquet(f"{landing}/geo_documents.parquet")
+    panels = streams.live_panels_exact(spark, landing).collect()
+    assert len(panels) == 63 and all(r["n"] == 0 for r in panels)
 
 
 def test_store_compaction_keeps_the_current_documents(spark, data_root, tmp_path):
