@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.config import DEFAULT_NOW, PRESETS
@@ -25,7 +25,7 @@ def weighted_terms(saved: DataFrame) -> DataFrame:
     )
 
 
-def _preset_tier(preset_col) -> F.Column:
+def _preset_tier(preset_col: Column) -> Column:
     """Index of a preset in increasing order of span; null preset means 30d."""
     tier = None
     for i, (name, _, _) in enumerate(PRESETS):

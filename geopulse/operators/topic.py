@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geopulse.functions.geometry import box_of_ring
 from geopulse.functions.timeparse import utc_date
 from geopulse.operators.filters import ts_lit
-from geopulse.functions.geometry import box_of_ring
 from geopulse.operators.ingest import (
     CORRUPT,
     check_messages,
@@ -22,6 +22,8 @@ from geopulse.operators.ingest import (
     rejects,
 )
 
+# Arrival-lag classes: name, lower bound (included) and upper bound
+# (excluded) in seconds; None leaves that side open.
 LAG_CLASSES = (
     ("negative", None, 0),
     ("under_1m", 0, 60),
@@ -64,7 +66,7 @@ def reject_reasons_daily(messages: DataFrame) -> DataFrame:
 _ID_ONLY = T.StructType([T.StructField("id_str", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 
 
-def top_level_id(value_text) -> F.Column:
+def top_level_id(value_text: Column) -> Column:
     """The top-level ``id_str`` of a JSON object payload, else null."""
     p = F.from_json(value_text, _ID_ONLY, {"columnNameOfCorruptRecord": CORRUPT})
     return F.when(p.isNotNull() & p[CORRUPT].isNull(), p["id_str"])
