@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.config import DOCUMENT_COLUMNS, INDEX_TRIGGER
 from geopulse.operators.ingest import basic_documents, check_messages, rejects, valid_documents
 from geopulse.sources.store import DocumentStore, writer_name
+from geopulse.sources.tables import spread
 
 Reporter = Callable[[int, int, int, int], None]
 
@@ -36,8 +37,9 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Cache only what the batch writes: the payload for rejects, the
-        # document columns and the reason.
-        checked = check_messages(batch).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
+        # document columns and the reason. A batch narrower than the
+        # cluster is spread first, so parsing uses every core.
+        checked = check_messages(spread(batch)).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
         try:
             counts = checked.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
