@@ -128,3 +128,24 @@ def test_store_compaction_keeps_the_current_documents(spark, data_root, tmp_path
     table = spark.read.parquet(f"{compacted.documents_root}/base")
     assert "day" in table.columns
     assert Counter(r["id"] for r in table.collect()) == Counter(r["id"] for r in store.current(spark).collect())
+
+
+def test_direct_and_refreshed_live_panels_agree(spark, data_root, tmp_path):
+    from geopulse.sources.tables import DOCUMENT_SCHEMA, TOPIC_SCHEMA, stream_table
+    from geopulse.streaming import live
+
+    folder = os.path.join(data_root, "odd")
+    deltas, panels = str(tmp_path / "deltas"), str(tmp_path / "panels")
+    q = live.live_panels_stream(
+        stream_table(spark, folder, "topic_messages", TOPIC_SCHEMA),
+        stream_table(spark, folder, "geo_documents", DOCUMENT_SCHEMA),
+        deltas,
+        str(tmp_path / "ck"),
+        trigger=None,
+    )
+    q.awaitTermination()
+    for refresher in live.panel_refresh_streams(spark, deltas, panels, str(tmp_path / "refresh"), total_every=None, histogram_every=None):
+        refresher.awaitTermination()
+    direct = Counter(map(tuple, live.live_panels(spark, deltas).collect()))
+    refreshed = Counter(map(tuple, live.refreshed_panels(spark, panels).collect()))
+    assert direct == refreshed and len(direct) == 63
