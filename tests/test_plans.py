@@ -69,3 +69,24 @@ def test_each_payload_is_parsed_once(spark, data_root):
     assert optimized(merged).count("from_json(") == 1
     checked = check_messages(read_table(spark, folder, "topic_messages")).filter("error is null").select("id")
     assert optimized(checked).count("from_json(") == 1
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def test_no_batch_job_pairs_rows_or_calls_python(spark, data_root):
+    import inspect
+
+    batch_jobs = {}
+    for module in (panels, reports):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                batch_jobs[name] = fn
+    for name in ("merge_changes", "merged_top_countries", "replay_topic_from_time"):
+        batch_jobs[name] = getattr(streams, name)
+    folder = os.path.join(data_root, "sf0.001")
+    offending = []
+    for name, job in sorted(batch_jobs.items()):
+        plan = executed(job(spark, folder))
+        offending += [(name, node) for node in FORBIDDEN if node in plan]
+    assert not offending
