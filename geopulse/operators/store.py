@@ -19,11 +19,31 @@ from geopulse.operators.ingest import check_messages, latest_per_key, valid_docu
 BASE_ORDER = -(2**63)
 
 
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The latest of ``versions`` (``seq`` plus document columns) per id."""
+    return latest_per_key(versions.select("seq", *DOCUMENT_COLUMNS), "id", "seq").select(*DOCUMENT_COLUMNS)
+
+
+def upsert(base: DataFrame, newest: DataFrame) -> DataFrame:
+    """Documents of ``base`` (one row per id) with ``newest`` applied.
+
+    ``newest`` holds one resolved version per id, all arriving after the
+    base, so only its ids change. The base is anti-joined against them and
+    passed through; Spark broadcasts ``newest`` when its measured size
+    allows, so a small batch merged into a large store never shuffles the
+    store.
+    """
+    kept = base.select(*DOCUMENT_COLUMNS).join(newest.select("id"), "id", "left_anti")
+    return kept.unionByName(newest.select(*DOCUMENT_COLUMNS))
+
+
 def merge_documents(base: DataFrame, messages: DataFrame) -> DataFrame:
-    """Upsert the valid messages into ``base``: one row per id, latest wins."""
-    versions = valid_documents(check_messages(messages), keep=("seq",))
-    old = base.select(F.lit(BASE_ORDER).cast("long").alias("seq"), *DOCUMENT_COLUMNS)
-    return latest_per_key(old.unionByName(versions), "id", "seq").select(*DOCUMENT_COLUMNS)
+    """Upsert the valid messages into ``base``: one row per id, latest wins.
+
+    Self-contained and lazy; jobs that also write rejects validate the
+    messages once into a table and call :func:`upsert` on it instead.
+    """
+    return upsert(base, newest_versions(valid_documents(check_messages(messages), keep=("seq",))))
 
 
 def with_day(docs: DataFrame) -> DataFrame:
@@ -60,20 +80,23 @@ def changed_columns(old: str, new: str) -> Column:
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-def merge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """New ids and updated ids with the columns that changed."""
-    b = before.select("id", F.struct(*COMPARED_COLUMNS).alias("old"))
-    a = after.select("id", F.struct(*COMPARED_COLUMNS).alias("new"))
+def merge_changes(before: DataFrame, newest: DataFrame) -> DataFrame:
+    """New ids and updated ids, with the columns that changed, for a merge of
+    ``newest`` (one resolved version per id) into ``before``.
+
+    Only ids in ``newest`` can change, so the stored rows are first reduced
+    to those ids with a semi-join; the comparison then joins two small sides.
+    """
+    touched = before.join(newest.select("id"), "id", "left_semi")
+    b = touched.select("id", F.struct(*COMPARED_COLUMNS).alias("old"))
+    a = newest.select("id", F.struct(*COMPARED_COLUMNS).alias("new"))
     joined = a.join(b, "id", "left")
     diff = changed_columns("old", "new")
-    return (
-        joined.select(
-            "id",
-            F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
-            F.when(F.col("old").isNotNull(), diff).alias("changed"),
-        )
-        .filter((F.col("change") == "insert") | (F.size("changed") > 0))
-    )
+    return joined.select(
+        "id",
+        F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+        F.when(F.col("old").isNotNull(), diff).alias("changed"),
+    ).filter((F.col("change") == "insert") | (F.size("changed") > 0))
 
 
 def version_changes(messages: DataFrame) -> DataFrame:

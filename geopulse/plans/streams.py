@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopulse.config import DEFAULT_NOW
 from geopulse.operators import store as store_ops
-from geopulse.operators.ingest import check_messages, rejects
+from geopulse.config import DOCUMENT_COLUMNS
+from geopulse.operators.ingest import check_messages, rejects, valid_documents
 from geopulse.operators.topic import replay_from_time
 from geopulse.session import new_work_folder, use_utc
 from geopulse.sources.sinks import read_json_lines, write_json_lines
@@ -64,33 +65,58 @@ def index_basic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(index_basic_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
     return spark.read.schema(BASIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/documents")
 
+def _checked_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Validate the topic once into ``<work>/checked`` and read it back.
+
+    Rejects, versions and the upsert all read this table, so each payload
+    is parsed once and a lost executor re-reads the table instead of
+    re-parsing the topic.
+    """
+    folder = f"{work}/checked"
+    checked = check_messages(read_table(spark, tables_dir, "topic_messages"))
+    checked.select("seq", "value", *DOCUMENT_COLUMNS, "error").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _merged(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(stored documents, newest version per touched id, checked messages)."""
+    checked = _checked_table(spark, tables_dir, work)
+    newest = store_ops.newest_versions(valid_documents(checked, keep=("seq",)))
+    return read_table(spark, tables_dir, "geo_documents"), newest, checked
+
+
 def merge_topic_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the topic into the stored documents as a new table version."""
+    """Upsert the topic into the stored documents as a new table version.
+
+    The rejected messages are written with their reasons next to it.
+    Running the merge again over its output with the same messages gives
+    the same table.
+    """
     use_utc(spark)
     work = new_work_folder(spark, "merge")
-    base = read_table(spark, tables_dir, "geo_documents")
-    messages = read_table(spark, tables_dir, "topic_messages")
-    store_ops.merge_documents(base, messages).write.parquet(f"{work}/store/version=1")
-    rejects(check_messages(messages)).write.parquet(f"{work}/rejects")
+    base, newest, checked = _merged(spark, tables_dir, work)
+    rejects(checked).write.parquet(f"{work}/rejects")
+    store_ops.upsert(base, newest).write.parquet(f"{work}/store/version=1")
     return spark.read.parquet(f"{work}/store/version=1")
 
+
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge, then rewrite one row per id into a new folder partitioned by day."""
     use_utc(spark)
     work = new_work_folder(spark, "compact")
-    merged = store_ops.merge_documents(
-        read_table(spark, tables_dir, "geo_documents"), read_table(spark, tables_dir, "topic_messages")
-    )
+    base, newest, _ = _merged(spark, tables_dir, work)
     folder = f"{work}/compacted"
-    store_ops.write_compacted(merged, folder)
+    store_ops.write_compacted(store_ops.upsert(base, newest), folder)
     return spark.read.parquet(folder)
 
+
 def merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What merging the topic into the store changed: inserts and updated columns."""
     use_utc(spark)
-    before = read_table(spark, tables_dir, "geo_documents")
-    after = store_ops.merge_documents(before, read_table(spark, tables_dir, "topic_messages"))
-    return store_ops.merge_changes(before, after)
+    work = new_work_folder(spark, "changes")
+    base, newest, _ = _merged(spark, tables_dir, work)
+    return store_ops.merge_changes(base, newest)
+
 
 def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document as a JSON line into a new folder; return what was written."""

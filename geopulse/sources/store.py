@@ -121,8 +121,21 @@ class DocumentStore:
         return self._read_all(spark, self.documents_root, VERSION_SCHEMA)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The current documents: the latest version of each id."""
-        return latest_per_key(self.versions(spark), "id", "seq").select(*DOCUMENT_COLUMNS)
+        """The current documents: the latest version of each id.
+
+        Base rows (one per id) are passed through unless a later version of
+        the id exists; only the versions written since the base was made
+        are resolved with a shuffle. The ``seq`` filters reach the Parquet
+        reader, so each side skips the other's files by their statistics.
+        """
+        every = self.versions(spark)
+        base = every.filter(F.col("seq") == BASE_ORDER)
+        newer = every.filter(F.col("seq") != BASE_ORDER)
+        newest = latest_per_key(newer, "id", "seq").select(*DOCUMENT_COLUMNS)
+        kept = base.select(*DOCUMENT_COLUMNS).join(newest.select("id"), "id", "left_anti")
+        # The versions are read from files, so using them twice re-reads
+        # them rather than recomputing anything.
+        return kept.unionByName(newest)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self._read_all(spark, self.rejects_root, REJECT_SCHEMA)

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from geopulse.operators.ingest import check_messages
-from geopulse.operators.store import merge_documents
+from geopulse.operators.ingest import valid_documents
+from geopulse.operators.store import newest_versions, upsert
 from geopulse.plans import panels, reports, streams
 from geopulse.sources.tables import read_table
 
@@ -65,8 +66,8 @@ def test_projection_prunes_columns(spark, data_root):
 
 def test_each_payload_is_parsed_once(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    merged = merge_documents(read_table(spark, folder, "geo_documents"), read_table(spark, folder, "topic_messages"))
-    assert optimized(merged).count("from_json(") == 1
+    newest = newest_versions(valid_documents(check_messages(read_table(spark, folder, "topic_messages"))))
+    assert optimized(newest).count("from_json(") == 1
     checked = check_messages(read_table(spark, folder, "topic_messages")).filter("error is null").select("id")
     assert optimized(checked).count("from_json(") == 1
 
@@ -90,3 +91,14 @@ def test_no_batch_job_pairs_rows_or_calls_python(spark, data_root):
         plan = executed(job(spark, folder))
         offending += [(name, node) for node in FORBIDDEN if node in plan]
     assert not offending
+
+
+def test_a_small_upsert_does_not_shuffle_the_store(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    base = read_table(spark, folder, "geo_documents")
+    few = newest_versions(valid_documents(check_messages(read_table(spark, folder, "topic_messages")))).limit(20)
+    merged = upsert(base, few)
+    merged.collect()
+    plan = executed(merged)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan.split("Final Plan")[-1].split("Initial Plan")[0]
