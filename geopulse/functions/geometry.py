@@ -41,13 +41,29 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
-def latitude_margin_deg(radius_km: float) -> float:
-    """Latitude half-width that any point within ``radius_km`` must lie in.
-
-    The great-circle distance is never below the latitude difference times
-    the radius, so this bound prunes rows (and Parquet row groups) safely.
+def cap_box(lat: float, lon: float, radius_km: float) -> tuple[tuple[float, float], list[tuple[float, float]] | None]:
+    """A latitude range and longitude ranges that contain every point within
+    ``radius_km`` of (lat, lon) on the sphere.
+
+    Returns ``((lat_lo, lat_hi), lon_ranges)``; ``lon_ranges`` is None when
+    the circle reaches a pole (every longitude is possible) and holds two
+    ranges when it crosses the antimeridian. Bounds carry a small margin, so
+    the box is a safe prefilter for the exact distance test.
     """
-    return math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
+    r = radius_km / EARTH_RADIUS_KM
+    pad = 1e-9
+    lat_lo = lat - math.degrees(r) - pad
+    lat_hi = lat + math.degrees(r) + pad
+    cos_lat = math.cos(math.radians(lat))
+    if lat_lo <= -90 or lat_hi >= 90 or r >= math.pi / 2 or math.sin(r) >= cos_lat:
+        return (max(lat_lo, -90.0), min(lat_hi, 90.0)), None
+    dlon = math.degrees(math.asin(math.sin(r) / cos_lat)) * (1 + 1e-9) + pad
+    lo, hi = lon - dlon, lon + dlon
+    if lo < -180:
+        return (lat_lo, lat_hi), [(lo + 360, 180.0), (-180.0, hi)]
+    if hi > 180:
+        return (lat_lo, lat_hi), [(lo, 180.0), (-180.0, hi - 360)]
+    return (lat_lo, lat_hi), [(lo, hi)]
 
 
 def point_in_ring(x: Column, y: Column, ring: Column) -> Column:

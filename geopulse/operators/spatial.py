@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.geometry import (
+    cap_box,
     haversine_km,
-    latitude_margin_deg,
     point_in_polygon_literal,
     point_in_ring,
     spherical_box_area_km2,
@@ -85,9 +85,19 @@ def polygon_filter(docs: DataFrame, vertices: list[tuple[float, float]]) -> Data
 
 
 def nearest_posts(docs: DataFrame, lat: float = 39.0, lon: float = -98.0, radius_km: float = 800.0, k: int | None = 50) -> DataFrame:
-    """Documents within ``radius_km`` of (lat, lon), nearest first, ranks 1 to k."""
-    margin = latitude_margin_deg(radius_km)
-    near = docs.filter(F.col("latitude").between(lat - margin, lat + margin))
+    """Documents within ``radius_km`` of (lat, lon), nearest first, ranks 1 to k.
+
+    The circle's bounding box on the sphere goes to the Parquet reader as
+    plain ranges; the exact haversine test runs on what it lets through.
+    """
+    (lat_lo, lat_hi), lon_ranges = cap_box(lat, lon, radius_km)
+    box = F.col("latitude").between(lat_lo, lat_hi)
+    if lon_ranges is not None:
+        lon_ok = F.lit(False)
+        for lo, hi in lon_ranges:
+            lon_ok = lon_ok | F.col("longitude").between(lo, hi)
+        box = box & lon_ok
+    near = docs.filter(box)
     dist = haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("latitude"), F.col("longitude"))
     scored = near.select("id", dist.alias("distance_km")).filter(F.col("distance_km") <= radius_km)
     ranked = top_rows(scored, [F.col("distance_km").asc(), F.col("id").asc()], k, "rank")

@@ -102,3 +102,8 @@ def test_a_small_upsert_does_not_shuffle_the_store(spark, data_root):
     plan = executed(merged)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "SortMergeJoin" not in plan.split("Final Plan")[-1].split("Initial Plan")[0]
+
+
+def test_distance_box_reaches_the_scan(spark, data_root):
+    plan = executed(reports.nearest_posts(spark, os.path.join(data_root, "sf0.001")))
+    assert "GreaterThanOrEqual(latitude" in plan and "GreaterThanOrEqual(longitude" in plan

@@ -124,3 +124,46 @@ def test_post_time_parser_matches_the_rule(spark, parts):
     for text, value in zip(texts, got):
         expected = brute.parse_time(text)
         assert (value.replace(tzinfo=UTC) if value else None) == expected, text
+
+
+@SETTINGS
+@given(
+    lat=st.floats(-89.9, 89.9),
+    lon=st.floats(-180, 180),
+    radius=st.floats(1, 6000),
+    points=st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=1, max_size=40),
+)
+def test_cap_box_never_drops_a_point_within_the_radius(lat, lon, radius, points):
+    from geopulse.functions.geometry import cap_box
+
+    from . import brute
+
+    (lat_lo, lat_hi), lon_ranges = cap_box(lat, lon, radius)
+    for plat, plon in points + [(lat, lon)]:
+        if brute.haversine(lat, lon, plat, plon) <= radius:
+            assert lat_lo <= plat <= lat_hi
+            if lon_ranges is not None:
+                assert any(lo <= plon <= hi for lo, hi in lon_ranges)
+
+
+def test_cap_box_on_points_near_the_edge():
+    import math
+    import random
+
+    from geopulse.functions.geometry import cap_box
+
+    from . import brute
+
+    rng = random.Random(11)
+    centres = [(0.0, 0.0), (39.0, -98.0), (85.0, 10.0), (-86.0, 170.0), (10.0, 179.5), (-20.0, -179.9), (60.0, 179.0)]
+    for lat, lon in centres:
+        for radius in (50.0, 800.0, 3000.0):
+            (lat_lo, lat_hi), lon_ranges = cap_box(lat, lon, radius)
+            step = math.degrees(radius / 6371.0088)
+            for _ in range(3000):
+                plat = max(-90.0, min(90.0, lat + rng.uniform(-1.2, 1.2) * step))
+                plon = (lon + rng.uniform(-3, 3) * step / max(math.cos(math.radians(lat)), 0.05) + 180) % 360 - 180
+                if brute.haversine(lat, lon, plat, plon) <= radius:
+                    assert lat_lo <= plat <= lat_hi, (lat, lon, radius, plat, plon)
+                    if lon_ranges is not None:
+                        assert any(lo <= plon <= hi for lo, hi in lon_ranges), (lat, lon, radius, plat, plon)
