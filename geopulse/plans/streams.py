@@ -154,6 +154,15 @@ def live_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(live.live_country_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
     return live.country_counts(spark, folder)
 
+def live_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the per-hashtag stream over the topic; return the final counts."""
+    use_utc(spark)
+    work = new_work_folder(spark, "live-tags")
+    folder = f"{work}/deltas"
+    _run_to_end(live.live_tag_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
+    return live.tag_counts(spark, folder)
+
+
 def replay_topic_from_time(spark: SparkSession, tables_dir: str, start_time="2024-04-01T00:00:00Z") -> DataFrame:
     """Messages from each partition's first offset at or after ``start_time``."""
     use_utc(spark)

@@ -149,3 +149,16 @@ def test_direct_and_refreshed_live_panels_agree(spark, data_root, tmp_path):
     direct = Counter(map(tuple, live.live_panels(spark, deltas).collect()))
     refreshed = Counter(map(tuple, live.refreshed_panels(spark, panels).collect()))
     assert direct == refreshed and len(direct) == 63
+
+
+def test_live_tag_counts_follow_the_latest_versions(spark, data_root):
+    from . import brute
+
+    folder = os.path.join(data_root, "odd")
+    docs = streams.index_geo_documents(spark, folder).collect()
+    expected = Counter()
+    for d in docs:
+        for tag in set(brute.tags(d["text"])) & brute.TRACKED:
+            expected[tag] += 1
+    got = {r["tag"]: r["n"] for r in streams.live_tag_counts(spark, folder).collect()}
+    assert got == dict(expected)
