@@ -34,20 +34,28 @@ LAG_CLASSES = (
 
 
 def index_stage_counts(messages: DataFrame) -> DataFrame:
-    """Messages at each indexing stage: all, valid, rejected per reason, documents."""
+    """Messages at each indexing stage: all, valid, rejected per reason, documents.
+
+    One aggregation per reason (at most a dozen groups) carries both the
+    message count and the distinct ids, so the topic is parsed once; the
+    stages are read off that small result.
+    """
     checked = check_messages(messages).select("error", "id")
-    per_reason = checked.groupBy("error").agg(F.count(F.lit(1)).alias("n"))
-    stages = per_reason.select(
+    per_reason = checked.groupBy("error").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")
+    )
+    # A neutral row guarantees the 'valid' and 'messages' stages on any input.
+    neutral = messages.sparkSession.createDataFrame([(None, 0, 0)], "error string, n long, ids long")
+    groups = per_reason.unionByName(neutral).groupBy("error").agg(F.sum("n").alias("n"), F.sum("ids").alias("ids"))
+    stages = groups.select(
         F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.concat(F.lit("rejected:"), "error")).alias("stage"),
         "n",
     )
-    overall = checked.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(F.when(F.col("error").isNull(), F.col("id"))).alias("documents"),
+    totals = groups.agg(
+        F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("error").isNull(), F.col("ids"))), F.lit(0)).alias("documents"),
     ).selectExpr("stack(2, 'messages', messages, 'documents', documents) as (stage, n)")
-    zero_valid = messages.sparkSession.createDataFrame([("valid", 0)], "stage string, n long")
-    valid_fixed = stages.unionByName(zero_valid).groupBy("stage").agg(F.sum("n").alias("n"))
-    return overall.unionByName(valid_fixed)
+    return totals.unionByName(stages).select("stage", F.col("n").cast("long").alias("n"))
 
 
 def reject_report(messages: DataFrame) -> DataFrame:
