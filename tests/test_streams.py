@@ -46,6 +46,10 @@ def test_streams_over_an_empty_topic(spark, tmp_path):
     spark.createDataFrame([], "value string, received_at timestamp").write.parquet(f"{landing}/feed_lines.parquet")
     assert streams.index_basic_documents(spark, landing).count() == 0
     assert streams.index_geo_documents(spark, landing).count() == 0
+    from geopulse.plans import reports
+
+    stages = {r["stage"]: r["n"] for r in reports.index_stage_counts(spark, landing).collect()}
+    assert stages == {"messages": 0, "valid": 0, "documents": 0}
     assert streams.collect_feed(spark, landing).count() == 0
 
 
