@@ -34,6 +34,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m geopulse", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

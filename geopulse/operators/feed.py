@@ -39,10 +39,12 @@ def parse_feed(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def is_english(languages: Sequence[str] = ("en",)) -> Column:
+    """True when the parsed line's ``lang`` is one of ``languages`` exactly."""
     return F.coalesce(F.col("line.lang").isin(list(languages)), F.lit(False))
 
 
 def is_tracked(tags: Sequence[str] = TRACKED_TAGS) -> Column:
+    """True when the parsed line's text carries one of ``tags`` as a whole tag."""
     return has_tracked_tag(F.col("line.text"), tags)
 
 

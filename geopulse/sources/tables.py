@@ -57,6 +57,7 @@ BASIC_SCHEMA = T.StructType(
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a landed table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
