@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 OrderSpec = Sequence[Column]
 
+# The largest k served by a per-task top-k whose candidates meet in one task.
+TOP_K_IN_ONE_TASK = 100_000
+
 
 def top_rows(df: DataFrame, order: OrderSpec, k: int, name: str = "rank", as_long: bool = False) -> DataFrame:
     """The first ``k`` rows by ``order`` with their 1-based position in ``name``.
@@ -25,6 +28,10 @@ def top_rows(df: DataFrame, order: OrderSpec, k: int, name: str = "rank", as_lon
     """
     if k is None:
         return with_position(df, order, name, as_long=as_long)
+    if k > TOP_K_IN_ONE_TASK:
+        # Beyond this many rows the final merge of a top-k would gather too
+        # much in one task; number the rows in a distributed way instead.
+        return with_position(df, order, name, as_long=as_long).filter(F.col(name) <= int(k))
     best = df.orderBy(*order).limit(int(k))
     pos = F.row_number().over(Window.orderBy(*order))
     return best.withColumn(name, pos.cast("long") if as_long else pos.cast("int"))
