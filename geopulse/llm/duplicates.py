@@ -104,3 +104,10 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         F.coalesce(F.col(key) == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``duplicate_groups`` does not keep."""
+    gone = duplicate_groups(docs, key, text).filter(~F.col("kept")).select(F.col(key).alias("_key"), F.col("text_sha256").alias("_sha"))
+    same = (docs[key] == F.col("_key")) & (F.sha2(F.coalesce(docs[text], F.lit("")), 256) == F.col("_sha"))
+    return docs.join(gone, same, "left_anti")

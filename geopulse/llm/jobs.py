@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, duplicates, language, mixing, neardup, toxicity
+from geopulse.llm import bpe, duplicates, language, likelihood, mixing, neardup, neighbours, toxicity
 from geopulse.llm.common import documents, held_out
 
 # A text counts as toxic from this probability on.
@@ -23,6 +23,11 @@ def ranks_path() -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_multi_50k.tiktoken"
 
 
+def pieces_path() -> str:
+    """The subword vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a weighted mix of all sources takes of each document."""
     docs = documents(spark, tables_dir).select("doc_id", "source", "text")
@@ -68,3 +73,20 @@ def encode_documents(spark: SparkSession, tables_dir: str, path: str | None = No
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one that stays."""
     return neardup.near_duplicates(documents(spark, tables_dir))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Log10 probability of every document, by the lattice model and by plain word counts."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    out = held_out(F.col("doc_id"), 7, 2)
+    model = likelihood.learn(docs, vocabulary or pieces_path(), ~out)
+    scored = likelihood.score_texts(docs, model)
+    return scored.select(
+        "doc_id", out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)

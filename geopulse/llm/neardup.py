@@ -168,3 +168,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return rows.join(roots, "set_id", "left").select(
         F.col("_key").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("_key"), F.lit(True)).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of every near-duplicate group, the one with the smallest key."""
+    gone = near_duplicates(docs, key, text).filter(~F.col("kept")).select(key).distinct()
+    return docs.join(gone, key, "left_anti").select(docs.columns)
