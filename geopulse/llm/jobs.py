@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, duplicates, language, likelihood, mixing, neardup, neighbours, toxicity
+from geopulse.llm import bpe, duplicates, language, likelihood, mixing, neardup, neighbours, surrogates, toxicity
 from geopulse.llm.common import documents, held_out
 
 # A text counts as toxic from this probability on.
@@ -90,3 +90,14 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates.
+
+    ``key`` decides the surrogates; without one a new key is drawn, so that nobody
+    can undo the replacement.
+    """
+    found = surrogates.pseudonymise(F.col("text"), key or os.urandom(32))
+    rows = documents(spark, tables_dir).select("doc_id", found.alias("found"))
+    return rows.select("doc_id", "found.text", "found.entities", F.size("found.entities").alias("n_entities"))
