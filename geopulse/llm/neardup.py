@@ -74,9 +74,10 @@ def families(sets: DataFrame) -> DataFrame:
     ``sets`` has ``node``, ``first`` and ``second``. Only nodes that share a key
     of the first collection are looked up by pairs.
     """
-    half = sets.select("node", "second", F.posexplode("first").alias("i", "one")).withColumn("_half", F.xxhash64("i", "one"))
-    halves = _in_company(half.select("node", "second", "_half"), "_half").drop("lead")
-    tables = halves.select("node", "_half", F.posexplode("second").alias("j", "other")).select("node", F.xxhash64("_half", "j", "other").alias("_table"))
+    half = sets.select("node", F.posexplode("first").alias("i", "one")).select("node", F.xxhash64("i", "one").alias("_half"))
+    halves = _in_company(half, "_half").groupBy("node").agg(F.collect_list("_half").alias("_halves"))
+    pairs = sets.select("node", "second").join(halves, "node").select("node", F.explode("_halves").alias("_half"), "second")
+    tables = pairs.select("node", "_half", F.posexplode("second").alias("j", "other")).select("node", F.xxhash64("_half", "j", "other").alias("_table"))
     return connected_components(_in_company(tables, "_table").select(F.col("node").alias("a"), F.col("lead").alias("b")))
 
 
@@ -146,7 +147,8 @@ def exact_links(docs: DataFrame, members: DataFrame, key: str, text: str) -> Dat
 
     kind = members.schema["node"].dataType.simpleString()
     texts = docs.select(F.col(key).alias("node"), F.col(text).alias("_text"))
-    return texts.join(pairs, "node").groupBy("component", "_i", "_j").applyInPandas(compare, f"a {kind}, b {kind}")
+    # Members grow with the corpus, so they are never broadcast.
+    return texts.join(pairs.hint("merge"), "node").groupBy("component", "_i", "_j").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
