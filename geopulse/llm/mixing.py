@@ -215,21 +215,19 @@ def plan_mix(
     )
     chosen, blocks = _selection(sizes, source_targets(sizes, weights=weights, total=total), depth, seed)
     added = ("size", "source_size", "target", "taken", "shards")
-    rows = (
-        docs.drop(*(c for c in added if c != source))
-        .withColumn("_size", word_count(F.col(text)))
-        .withColumn("_at", _uniform(F.lit(seed), F.col(key)))
+    # A document travels as one column, so its columns may have any names.
+    rows = docs.select(
+        F.struct("*").alias("_doc"), F.col(source).alias("_from"), word_count(F.col(text)).alias("_size"), _uniform(F.lit(seed), F.col(key)).alias("_at")
     )
-    rows = rows.join(F.broadcast(chosen), rows[source].eqNullSafe(chosen["_source"])).withColumn("_block", F.floor(F.col("_at") * F.col("blocks")).cast("int"))
+    rows = rows.join(F.broadcast(chosen), rows["_from"].eqNullSafe(chosen["_source"])).withColumn("_block", F.floor(F.col("_at") * F.col("blocks")).cast("int"))
     blocks = blocks.select(F.col("source").alias("_s"), F.col("block").alias("_b"), F.col("shards").alias("_shards"))
-    rows = rows.join(F.broadcast(blocks), rows[source].eqNullSafe(blocks["_s"]) & (rows["_block"] == blocks["_b"]), "left")
+    rows = rows.join(F.broadcast(blocks), rows["_from"].eqNullSafe(blocks["_s"]) & (rows["_block"] == blocks["_b"]), "left")
     more = (F.col("_block") < F.col("last")) | (
         (F.col("_block") == F.col("last")) & (F.coalesce(F.col("_at") <= F.col("cut"), F.lit(False)) | (F.struct(F.col("_size").alias("size"), F.col("_at").alias("at")) <= F.col("fill")))
     )
     copies = F.col("whole") + F.when(more, 1).otherwise(0)
-    kept = [c for c in docs.columns if c not in added or c == source]
     return rows.select(
-        *kept,
+        *(F.col("_doc")[c].alias(c) for c in docs.columns if c not in added),
         F.col("_size").alias("size"),
         "source_size",
         "target",
@@ -244,7 +242,9 @@ def mix(docs: DataFrame, key: str = "doc_id", seed: int = 0, depth: int = DEPTH,
     Rows of a shard lie in one partition in shuffled order. Takes the options of
     ``plan_mix`` and keeps the columns of ``docs``.
     """
-    planned = plan_mix(docs, key=key, seed=seed, depth=depth, **options)
-    columns = [c for c in docs.columns if c != "shard"]
-    copies = planned.select(*columns, F.posexplode("shards").alias("_copy", "shard"))
-    return copies.repartition(2**depth, "shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), F.col(key), "_copy")).drop("_copy")
+    source, text = options.pop("source", "source"), options.pop("text", "text")
+    whole = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(source).alias("_origin"), F.col(text).alias("_text"))
+    planned = plan_mix(whole, "_key", "_origin", "_text", depth=depth, seed=seed, **options)
+    copies = planned.select("_row", "_key", F.posexplode("shards").alias("_copy", "_shard"))
+    shuffled = copies.repartition(2**depth, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), F.col("_key"), "_copy"))
+    return shuffled.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "shard"), F.col("_shard").alias("shard"))

@@ -27,8 +27,8 @@ DIMENSIONS = 8
 # Words in a passage.
 PASSAGE = 6
 # The classifier is fitted on at most so many texts of each label, of each at most so many characters.
-SAMPLE_TEXTS = 4000
-SAMPLE_CHARS = 6000
+SAMPLE_TEXTS = 2000
+SAMPLE_CHARS = 4000
 EPOCHS = 4
 BATCH = 512
 RATE = 0.5
@@ -142,7 +142,12 @@ def train(texts: list[str], labels: list[int], share: float | None = None, seed:
     bias = 0.0
     seen = np.full(size, 1e-6, np.float32)
     seen_layer = np.full(DIMENSIONS, 1e-6, np.float32)
-    use = np.ones(len(starts), bool)
+    # Every fifth text only sets the curve from logit to probability, as unseen texts would.
+    tuning = np.arange(len(texts)) % 5 == 0
+    if len(set(truth[tuning])) < 2 or len(set(truth[~tuning])) < 2:
+        tuning[:] = False
+    learned = ~tuning[owners]
+    use = learned.copy()
     worst = np.full(len(texts), -np.inf)
     for _ in range(EPOCHS):
         chosen = rng.permutation(np.flatnonzero(use))
@@ -165,9 +170,9 @@ def train(texts: list[str], labels: list[int], share: float | None = None, seed:
         logits = np.add.reduceat(weights[grams], starts) / lengths + bias
         worst[:] = -np.inf
         np.maximum.at(worst, owners, logits)
-        use = ~toxic | (logits >= np.minimum(worst[owners], 0))
+        use = learned & (~toxic | (logits >= np.minimum(worst[owners], 0)))
     model = Model(weights.astype(np.float32), bias)
-    found = np.isfinite(worst)
+    found = np.isfinite(worst) & (tuning | ~tuning.any())
     expected = np.where(truth == 1, share / truth.mean(), (1 - share) / (1 - truth.mean()))
     model.scale, model.shift = calibrate(worst[found], truth[found], expected[found])
     return model
