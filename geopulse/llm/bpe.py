@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import written
+from geopulse.llm.common import small_batches, written
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 # Encoded pre-tokens that a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -137,6 +137,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
     Null and empty texts give an empty array. Strings of special tokens are
     ordinary text. A column that is already called ``out`` is replaced.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop(out)
     is_long = F.coalesce(F.length(text) > CHUNK, F.lit(False))
     short = docs.filter(~is_long).withColumn(out, _encoded(F.col(text), ranks, pattern))

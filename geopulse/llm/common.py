@@ -24,6 +24,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of few rows, since one text may be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
@@ -64,4 +69,5 @@ def sample_texts(
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed ``documents`` table."""
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
