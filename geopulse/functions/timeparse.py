@@ -15,7 +15,7 @@ POST_TIME_PATTERN = (
     r"(?i)^(mon|tue|wed|thu|fri|sat|sun) +"
     r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) +"
     r"([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2}) +"
-    r"([+-])([0-9]{2})([0-9]{2}) +([0-9]{4})$"
+    r"([+-])([0-9]{2})([0-9]{2}) +([0-9]{4})\z"
 )
 # Month abbreviations in calendar order; a month's number is its position.
 MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
@@ -47,14 +47,14 @@ def post_time_from_parts(parts: Column) -> Column:
     def part(i: int) -> Column:
         return F.get(parts, i)
 
-    year = part(0).cast("int")
+    year = part(0).try_cast("int")
     month = ((F.instr(F.lit(MONTHS), F.lower(part(1))) + 2) / 3).cast("int")
-    day, hour, minute, second = (part(i).cast("int") for i in (2, 3, 4, 5))
+    day, hour, minute, second = (part(i).try_cast("int") for i in (2, 3, 4, 5))
     sign = F.when(part(6) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m = part(7).cast("int"), part(8).cast("int")
+    off_h, off_m = part(7).try_cast("int"), part(8).try_cast("int")
     local = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     offset_seconds = sign * (off_h * 3600 + off_m * 60)
-    in_range = (second < 60) & (off_h <= 18) & (off_m < 60)
+    in_range = (second < 60) & (off_m < 60)
     return F.when(in_range & local.isNotNull(), F.timestamp_seconds(F.unix_seconds(local) - offset_seconds))
 
 

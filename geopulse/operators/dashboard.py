@@ -4,12 +4,14 @@ The panels share a query context: one fixed ``now`` and the range
 ``[now - 30 days, now + 1 day]``. The ticker looks at other ranges, so the
 scan covers the union of both and flags each row per range. A single
 grouping-sets aggregation then counts per country, per country code, per
-12-hour bucket and overall; each panel reads its slice of that small result.
+12-hour bucket and overall. That small result is written, and each panel reads
+its slice of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +19,23 @@ from pyspark.sql import functions as F
 from geopulse.config import DEFAULT_NOW
 from geopulse.functions.timeparse import iso_utc
 from geopulse.operators.facets import pct_change
-from geopulse.operators.filters import as_instant, prune_days, ts_lit
+from geopulse.operators.filters import as_instant, prune_days, ts_lit, value_filter
+from geopulse.session import new_work_folder
 from geopulse.operators.histograms import TWELVE_HOURS, bucket_count, bucket_index, bucket_start
 
 PANEL_LIMITS = {"country_filter": 10, "map": 200, "tag_cloud": 200}
 TICKER_AGO = dt.timedelta(minutes=5)
 
 
-def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW) -> DataFrame:
+def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW, filters: Sequence[tuple[str, Sequence[str], bool]] = ()) -> DataFrame:
     """Rows ``panel, key, value`` for the total, the country filter, the
-    histogram, the map, the tag cloud and the ticker."""
+    histogram, the map, the tag cloud and the ticker.
+
+    Every active filter (field, values, active) narrows all panels alike.
+    """
+    for field, values, active in filters:
+        if active:
+            df = df.filter(value_filter(field, values))
     now = as_instant(now)
     lo, hi = now - dt.timedelta(days=30), now + dt.timedelta(days=1)
     ts = F.col("created_at")
@@ -60,6 +69,9 @@ def dashboard_snapshot(df: DataFrame, now=DEFAULT_NOW) -> DataFrame:
         F.count_if("prev").alias("prev"),
         F.grouping_id().alias("gid"),
     )
+    folder = f"{new_work_folder(df.sparkSession, 'dashboard')}/counts"
+    agg.write.parquet(folder)
+    agg = df.sparkSession.read.schema(agg.schema).parquet(folder)
     # grouping_id bits follow (country, country_code, k): 1 marks a column
     # that is not grouped.
     by_country = agg.filter((F.col("gid") == 3) & F.col("country").isNotNull() & (F.col("n") > 0))

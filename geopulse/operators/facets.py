@@ -105,14 +105,14 @@ def place_catalog(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_posters(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_posters(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """Rows and an estimate of distinct authors per country code.
 
-    HyperLogLog++ keeps a fixed-size sketch per group, so memory does not
-    grow with the number of authors; the estimate is clamped to [1, n].
+    A sketch of at most ``2 ** lg_k`` registers per group starts small and counts few
+    authors exactly; the estimate is clamped to [1, n].
     """
     agg = df.filter(F.col("country_code").isNotNull()).groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("user_name", rsd).alias("users")
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("user_name", F.lit(lg_k))).alias("users")
     )
     return agg.select("country_code", "n", F.least(F.greatest(F.col("users"), F.lit(1)), F.col("n")).cast("long").alias("users"))
 

@@ -15,27 +15,24 @@ from pyspark.sql import types as T
 
 from geopulse.config import TRACKED_TAGS
 from geopulse.functions.hashtags import has_tracked_tag
-from geopulse.operators.ingest import CORRUPT, computed_once
+from geopulse.operators.ingest import computed_once, one_object, the_object
 
-# Strings accept any JSON value and keep its text, so ``place`` holds the
-# place object's JSON and a numeric ``lang`` its digits.
+# Strings accept any JSON value and keep its text, so a numeric ``lang`` holds
+# its digits; ``place`` keeps its type, which tells an object from a string.
 FEED_FIELDS = T.StructType(
     [
         T.StructField("id_str", T.StringType()),
         T.StructField("lang", T.StringType()),
         T.StructField("text", T.StringType()),
-        T.StructField("place", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
+        T.StructField("place", T.VariantType()),
     ]
 )
 
 
 def parse_feed(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``line``: the fields the collector reads, and ``is_object``."""
-    p = F.from_json(F.col(value), FEED_FIELDS, {"columnNameOfCorruptRecord": CORRUPT})
-    return computed_once(df, p, "line").withColumn(
-        "is_object", F.col("line").isNotNull() & F.col(f"line.{CORRUPT}").isNull()
-    )
+    parsed = computed_once(df, one_object(F.col(value), FEED_FIELDS), "_parsed")
+    return parsed.withColumn("line", the_object(F.col("_parsed"))).drop("_parsed").withColumn("is_object", F.col("line").isNotNull())
 
 
 def is_english(languages: Sequence[str] = ("en",)) -> Column:
@@ -50,7 +47,8 @@ def is_tracked(tags: Sequence[str] = TRACKED_TAGS) -> Column:
 
 def is_geotagged() -> Column:
     """``place`` is a JSON object with at least one key."""
-    return F.coalesce(F.size(F.json_object_keys(F.col("line.place"))), F.lit(0)) > 0
+    kind = F.schema_of_variant(F.col("line.place"))
+    return F.coalesce(kind.startswith("OBJECT<") & (kind != "OBJECT<>"), F.lit(False))
 
 
 def accept_lines(feed: DataFrame, tags: Sequence[str] = TRACKED_TAGS, languages: Sequence[str] = ("en",)) -> DataFrame:

@@ -139,7 +139,7 @@ def rounded_bounds(now, unit: str, lo: dict, hi: dict) -> tuple[Column, Column]:
 
 def filter_rounded_range(df: DataFrame, now=DEFAULT_NOW, unit="day", lo=None, hi=None) -> DataFrame:
     """Rows between calendar-rounded, shifted bounds such as today minus 7 days."""
-    lo_c, hi_c = rounded_bounds(now, unit, lo or {"days": -7}, hi or {"days": 1})
+    lo_c, hi_c = rounded_bounds(now, unit, {"days": -7} if lo is None else lo, {"days": 1} if hi is None else hi)
     return prune_days(df, lo_c, hi_c).filter(F.col("created_at").between(lo_c, hi_c))
 
 

@@ -63,7 +63,6 @@ POST_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -96,19 +95,35 @@ def computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as exactly one JSON object, in field ``p``; strict JSON only.
+
+    The parser stops at the end of a first value and ignores the rest, so the
+    text is put into an array, where anything after one object shows.
+    """
+    wrapped = T.StructType([T.StructField("p", T.ArrayType(schema)), T.StructField(CORRUPT, T.StringType())])
+    options = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit('{"p":['), text, F.lit("]}")), wrapped, options)
+
+
+def the_object(parsed: Column) -> Column:
+    """The object found by :func:`one_object`; null unless there is exactly one and nothing is corrupt."""
+    return F.when(parsed[CORRUPT].isNull() & (F.size(parsed["p"]) == 1), F.get(parsed["p"], 0))
+
+
 def parse_posts(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``post``: the payload parsed into the fields of a raw post.
 
     The payload may be BINARY (topic) or STRING (feed). ``post`` is null for an
-    empty payload, and ``post._corrupt_record`` is set when the payload is not
-    a JSON object or a field has the wrong shape. Each payload is parsed once.
+    empty payload, and when the payload is not one JSON object in strict syntax
+    or a field has the wrong shape. Each payload is parsed once.
     """
     col = df[value]
     is_binary = isinstance(df.schema[value].dataType, T.BinaryType)
     text = payload_text(col) if is_binary else col
     utf8_ok = F.is_valid_utf8(col.cast("string")) if is_binary else F.lit(True)
-    parsed = F.when(utf8_ok, F.from_json(text, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}))
-    return computed_once(df, parsed, "post")
+    parsed = computed_once(df, F.when(utf8_ok, one_object(text, POST_SCHEMA)), "_parsed")
+    return parsed.withColumn("post", the_object(F.col("_parsed"))).drop("_parsed")
 
 
 def _coordinates_have_nulls(coords: Column) -> Column:
@@ -136,7 +151,7 @@ def check_posts(df: DataFrame) -> DataFrame:
     created = post_time_from_parts(F.col("_time_parts"))
     lon, lat = box_centre(coords)
 
-    malformed = post.isNull() | post[CORRUPT].isNotNull() | _coordinates_have_nulls(coords)
+    malformed = post.isNull() | _coordinates_have_nulls(coords)
     bad_time = created_raw.isNotNull() & created.isNull()
     bad_box = (
         post["place"].isNull()
@@ -217,17 +232,16 @@ def basic_documents(messages: DataFrame, lat: float = BASIC_LAT, lng: float = BA
             T.StructField("id_str", T.StringType()),
             T.StructField("text", T.StringType()),
             T.StructField("user", T.StringType()),
-            T.StructField(CORRUPT, T.StringType()),
         ]
     )
     value = F.col("value")
     is_binary = isinstance(messages.schema["value"].dataType, T.BinaryType)
     text = payload_text(value) if is_binary else value
     utf8_ok = F.is_valid_utf8(value.cast("string")) if is_binary else F.lit(True)
-    p = F.when(utf8_ok, F.from_json(text, narrow, {"columnNameOfCorruptRecord": CORRUPT}))
     return (
-        computed_once(messages.select("value"), p, "p")
-        .filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.id_str").isNotNull())
+        computed_once(messages.select("value"), F.when(utf8_ok, one_object(text, narrow)), "_parsed")
+        .withColumn("p", the_object(F.col("_parsed")))
+        .filter(F.col("p.id_str").isNotNull())
         .select(
             F.col("p.created_at").alias("created_at"),
             F.col("p.id_str").alias("id_str"),

@@ -15,8 +15,9 @@ MISSING = ("last", "first", "default")
 def page_documents(df: DataFrame, rows: int = 10, offset: int = 0) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + rows`` in id order, with ``pos``."""
     order = [F.col("id").asc()]
-    best = top_rows(df, order, offset + rows, "pos", as_long=True)
-    return best.filter(F.col("pos") > offset).select("pos", *DOCUMENT_COLUMNS)
+    # Only ids are numbered; the page's documents are joined back.
+    best = top_rows(df.select("id"), order, offset + rows, "pos", as_long=True)
+    return df.join(best.filter(F.col("pos") > offset), "id").select("pos", *DOCUMENT_COLUMNS)
 
 
 def null_placed(col: Column, ascending: bool, missing: str) -> Column:

@@ -3,8 +3,9 @@
 ``top_rows`` serves bounded reports (top k, a page): every task keeps its own
 best k rows and only those meet in the final step. ``with_position`` numbers
 every row of an unbounded result: rows are range-partitioned on the order,
-numbered inside their partition, and shifted by the sizes of the partitions
-before them. The only data gathered in one place is one count per partition.
+numbered inside their partition and written once; the sizes of the partitions
+before them, read from the same table, shift the numbers. The only data
+gathered in one place is one count per partition.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OrderSpec = Sequence[Column]
+from geopulse.session import new_work_folder
 
-# The largest k served by a per-task top-k whose candidates meet in one task.
-TOP_K_IN_ONE_TASK = 100_000
+OrderSpec = Sequence[Column]
 
 
 def top_rows(df: DataFrame, order: OrderSpec, k: int, name: str = "rank", as_long: bool = False) -> DataFrame:
@@ -28,10 +28,6 @@ def top_rows(df: DataFrame, order: OrderSpec, k: int, name: str = "rank", as_lon
     """
     if k is None:
         return with_position(df, order, name, as_long=as_long)
-    if k > TOP_K_IN_ONE_TASK:
-        # Beyond this many rows the final merge of a top-k would gather too
-        # much in one task; number the rows in a distributed way instead.
-        return with_position(df, order, name, as_long=as_long).filter(F.col(name) <= int(k))
     best = df.orderBy(*order).limit(int(k))
     pos = F.row_number().over(Window.orderBy(*order))
     return best.withColumn(name, pos.cast("long") if as_long else pos.cast("int"))
@@ -52,14 +48,17 @@ def with_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    tagged = ranged.sortWithinPartitions(*order).select(
+    tagged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    # Sizes need no sort; the range shuffle itself is shared with ``tagged``.
-    sizes = ranged.select(F.spark_partition_id().alias("_part")).groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # Range boundaries are drawn from a sample, so a second run of the shuffle
+    # may cut elsewhere. Rows and sizes must come from one run: write it.
+    folder = f"{new_work_folder(spark, 'positions')}/rows"
+    tagged.write.parquet(folder)
+    tagged = spark.read.schema(tagged.schema).parquet(folder)
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: a size bound known before the job runs.

@@ -22,8 +22,6 @@ from geopulse.functions.geometry import (
 from geopulse.operators.ranking import top_rows
 
 GRID_DEGREES = 1.0
-# Rings up to this many vertices are compiled into constant arithmetic.
-LITERAL_VERTEX_LIMIT = 64
 
 
 def _cell(lon, lat):
@@ -68,7 +66,7 @@ def polygon_filter(docs: DataFrame, vertices: list[tuple[float, float]]) -> Data
     """Documents inside a polygon known when the plan is built.
 
     The polygon's box is added as plain range predicates, which Spark pushes
-    to the Parquet reader; the exact test compiles to constant arithmetic.
+    to the Parquet reader; the exact test runs on what they let through.
     """
     if not vertices:
         return docs.limit(0)
@@ -76,10 +74,6 @@ def polygon_filter(docs: DataFrame, vertices: list[tuple[float, float]]) -> Data
     ys = [v[1] for v in vertices]
     x, y = F.col("longitude"), F.col("latitude")
     boxed = docs.filter(x.between(min(xs), max(xs)) & y.between(min(ys), max(ys)))
-    if len(vertices) <= LITERAL_VERTEX_LIMIT:
-        return boxed.filter(point_in_polygon_literal(x, y, vertices))
-    # A long ring would compile into one very large expression; test it as
-    # an array of vertices with higher-order functions instead.
     ring = F.array(*[F.struct(F.lit(float(lon)).alias("lon"), F.lit(float(lat)).alias("lat")) for lon, lat in vertices])
     return boxed.filter(point_in_ring(x, y, ring))
 

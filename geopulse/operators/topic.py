@@ -12,7 +12,6 @@ from geopulse.functions.geometry import box_of_ring
 from geopulse.functions.timeparse import utc_date
 from geopulse.operators.filters import ts_lit
 from geopulse.operators.ingest import (
-    CORRUPT,
     check_messages,
     check_posts,
     computed_once,
@@ -20,6 +19,8 @@ from geopulse.operators.ingest import (
     parse_posts,
     payload_text,
     rejects,
+    one_object,
+    the_object,
 )
 
 # Arrival-lag classes: name, lower bound (included) and upper bound
@@ -71,13 +72,12 @@ def reject_reasons_daily(messages: DataFrame) -> DataFrame:
     )
 
 
-_ID_ONLY = T.StructType([T.StructField("id_str", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+_ID_ONLY = T.StructType([T.StructField("id_str", T.StringType())])
 
 
 def top_level_id(value_text: Column) -> Column:
-    """The top-level ``id_str`` of a JSON object payload, else null."""
-    p = F.from_json(value_text, _ID_ONLY, {"columnNameOfCorruptRecord": CORRUPT})
-    return F.when(p.isNotNull() & p[CORRUPT].isNull(), p["id_str"])
+    """The top-level ``id_str`` of a payload that is one JSON object, else null."""
+    return the_object(one_object(value_text, _ID_ONLY))["id_str"]
 
 
 def duplicate_versions(messages: DataFrame) -> DataFrame:

@@ -61,6 +61,13 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     return dashboard.dashboard_snapshot(_docs(spark, tables_dir), now)
 
 
+def filtered_dashboard(
+    spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, value_filters=(("country", ("United States", "India"), True),)
+) -> DataFrame:
+    """All six panels narrowed by the dashboard's one filter list, as after a picked country."""
+    return dashboard.dashboard_snapshot(_docs(spark, tables_dir), now, value_filters)
+
+
 def documents_in_range(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, preset: str | None = "30d", ahead=ONE_DAY) -> DataFrame:
     """Documents the time picker selects for a preset."""
     return filters.documents_in_preset(_docs(spark, tables_dir), now, preset, ahead)

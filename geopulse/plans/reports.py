@@ -33,16 +33,17 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The report is written to a reject folder next to the documents of the
     same run, and read back from there.
     """
+    from geopulse.config import DOCUMENT_COLUMNS
     from geopulse.operators.ingest import check_messages, rejects, valid_documents
     from geopulse.session import new_work_folder
 
     work = new_work_folder(spark, "rejects")
-    checked = check_messages(_read(spark, tables_dir, "topic_messages")).persist()
-    try:
-        valid_documents(checked).write.parquet(f"{work}/documents")
-        rejects(checked).write.parquet(f"{work}/rejects")
-    finally:
-        checked.unpersist()
+    # Each payload is parsed once, into a table that both outputs read.
+    parsed = check_messages(_read(spark, tables_dir, "topic_messages")).select("seq", "value", *DOCUMENT_COLUMNS, "error")
+    parsed.write.parquet(f"{work}/checked")
+    checked = spark.read.schema(parsed.schema).parquet(f"{work}/checked")
+    valid_documents(checked).write.parquet(f"{work}/documents")
+    rejects(checked).write.parquet(f"{work}/rejects")
     return spark.read.parquet(f"{work}/rejects")
 
 

@@ -7,8 +7,6 @@ are written there and read back as the job's result.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from geopulse.config import DEFAULT_NOW
@@ -179,23 +177,19 @@ def replay_into_store(spark: SparkSession, tables_dir: str, store: DocumentStore
 
     starts = replay_start_offsets(read_table(spark, tables_dir, "topic_messages"), start_time)
     replayed = replay_stream(_topic_stream(spark, tables_dir), starts)
-    _run_to_end(index_geo_stream(replayed, store, checkpoint, trigger=None, report=None))
-
-ONE_HOUR = dt.timedelta(hours=1)
+    _run_to_end(index_geo_stream(replayed, store, checkpoint, trigger=None, report=None, counted=False))
 
 
 def merged_top_countries(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, k: int | None = 200) -> DataFrame:
     """Countries ranked by documents in the last 30 days after merging the topic.
 
-    The whole path in one plan: parse and validate every message, keep the
-    latest version of each post over the stored documents, filter the
-    dashboard range and rank the country names.
+    The whole path: parse and validate every message once, keep the latest
+    version of each post over the stored documents, filter the dashboard range
+    and rank the country names.
     """
     from geopulse.operators.facets import top_values
     from geopulse.operators.filters import filter_time_range
 
     use_utc(spark)
-    merged = store_ops.merge_documents(
-        read_table(spark, tables_dir, "geo_documents"), read_table(spark, tables_dir, "topic_messages")
-    )
-    return top_values(filter_time_range(merged, now), "country", k)
+    base, newest, _ = _merged(spark, tables_dir, new_work_folder(spark, "merge"))
+    return top_values(filter_time_range(store_ops.upsert(base, newest), now), "country", k)

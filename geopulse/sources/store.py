@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    documents/base/...                       rows present before any message (seq lowest)
+    documents/base/...                       one row per id, from before the messages below
     documents/writer=<w>/batch=<n>/...       valid versions from micro-batch n of writer w
     rejects/writer=<w>/batch=<n>/...         invalid messages of that micro-batch
     batch_counts/writer=<w>/batch=<n>/...    one row of counts per micro-batch
@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,12 @@ from geopulse.config import DOCUMENT_COLUMNS
 from geopulse.operators.ingest import latest_per_key
 from geopulse.sources.tables import DOCUMENT_SCHEMA
 
-VERSION_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(DOCUMENT_SCHEMA.fields))
+# Wide enough for a broker's time, partition and offset in one number.
+ORDER = T.DecimalType(38, 0)
+VERSION_SCHEMA = T.StructType([T.StructField("seq", ORDER), T.StructField("is_base", T.BooleanType()), *DOCUMENT_SCHEMA.fields])
 REJECT_SCHEMA = T.StructType(
     [
-        T.StructField("seq", T.LongType()),
+        T.StructField("seq", ORDER),
         T.StructField("value", T.StringType()),
         T.StructField("error", T.StringType()),
     ]
@@ -47,6 +49,24 @@ COUNT_SCHEMA = T.StructType(
 BASE_ORDER = -(2**63)
 
 
+def arrival_order(messages: DataFrame) -> Column:
+    """A number that grows with the arrival of messages.
+
+    ``seq`` where the topic numbers its messages; else the append time, then the
+    partition and the offset, as a broker gives them. A message with neither
+    comes right after the base.
+    """
+    known = F.lit(None).cast(ORDER)
+    if "seq" in messages.columns:
+        known = F.col("seq").cast(ORDER)
+    if {"timestamp", "partition", "offset"} <= set(messages.columns):
+        digits = F.concat(
+            F.unix_micros("timestamp").cast("string"), F.lpad(F.col("partition").cast("string"), 6, "0"), F.lpad(F.col("offset").cast("string"), 16, "0")
+        )
+        known = F.coalesce(known, digits.try_cast(ORDER))
+    return F.coalesce(known, F.lit(BASE_ORDER + 1).cast(ORDER))
+
+
 def writer_name(checkpoint: str) -> str:
     """A stable name for the stream that owns ``checkpoint``."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
@@ -69,19 +89,24 @@ class DocumentStore:
         return f"{self.root}/batch_counts"
 
     def create(self, spark: SparkSession, base: DataFrame | None = None) -> "DocumentStore":
-        """Write the base rows (or an empty base) and empty reject and count tables."""
+        """Write the base rows (or an empty base) and empty reject and count tables.
+
+        Without base rows an existing store is opened as it is, so a job can
+        be started again with the same command.
+        """
+        mode = "ignore" if base is None else "errorifexists"
         if base is None:
             base = spark.createDataFrame([], DOCUMENT_SCHEMA)
-        base_rows = base.select(F.lit(BASE_ORDER).cast("long").alias("seq"), *DOCUMENT_COLUMNS)
-        base_rows.write.mode("errorifexists").parquet(f"{self.documents_root}/base")
-        spark.createDataFrame([], REJECT_SCHEMA).write.mode("errorifexists").parquet(f"{self.rejects_root}/base")
-        spark.createDataFrame([], COUNT_SCHEMA).write.mode("errorifexists").parquet(f"{self.counts_root}/base")
+        base_rows = base.select(F.lit(BASE_ORDER).cast(ORDER).alias("seq"), F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
+        base_rows.write.mode(mode).parquet(f"{self.documents_root}/base")
+        spark.createDataFrame([], REJECT_SCHEMA).write.mode(mode).parquet(f"{self.rejects_root}/base")
+        spark.createDataFrame([], COUNT_SCHEMA).write.mode(mode).parquet(f"{self.counts_root}/base")
         return self
 
     def write_batch(self, writer: str, batch_id: int, versions: DataFrame, rejected: DataFrame, counts: DataFrame) -> None:
         """Replace whatever an earlier attempt of this writer's ``batch_id`` wrote."""
         part = f"writer={writer}/batch={batch_id}"
-        versions.select(*VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{self.documents_root}/{part}")
+        versions.withColumn("is_base", F.lit(False)).select(*VERSION_SCHEMA.names).write.mode("overwrite").parquet(f"{self.documents_root}/{part}")
         rejected.select(*REJECT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.rejects_root}/{part}")
         counts.select(*COUNT_SCHEMA.names).write.mode("overwrite").parquet(f"{self.counts_root}/{part}")
 
@@ -96,7 +121,8 @@ class DocumentStore:
         new one is complete.
         """
         new = DocumentStore(new_root)
-        current = self.current(spark).select(F.lit(BASE_ORDER).cast("long").alias("seq"), *DOCUMENT_COLUMNS)
+        # Rows keep their arrival order: an older message that comes later changes nothing.
+        current = self._resolved(spark).select("seq", F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
         day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
         (
             current.withColumn("day", day)
@@ -121,24 +147,30 @@ class DocumentStore:
         return self._read_all(spark, self.documents_root, VERSION_SCHEMA)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The current documents: the latest version of each id.
+        """The current documents: the latest version of each id."""
+        return self._resolved(spark).select(*DOCUMENT_COLUMNS)
+
+    def _resolved(self, spark: SparkSession) -> DataFrame:
+        """The current documents with their arrival order.
 
         Base rows (one per id) are passed through unless a later version of
         the id exists; only the versions written since the base was made
-        are resolved with a shuffle. The ``seq`` filters reach the Parquet
+        are resolved with a shuffle. The ``is_base`` filters reach the Parquet
         reader, so each side skips the other's files by their statistics.
         """
         every = self.versions(spark)
-        base = every.filter(F.col("seq") == BASE_ORDER)
-        newer = every.filter(F.col("seq") != BASE_ORDER)
-        newest = latest_per_key(newer, "id", "seq").select(*DOCUMENT_COLUMNS)
-        kept = base.select(*DOCUMENT_COLUMNS).join(newest.select("id"), "id", "left_anti")
+        base = every.filter("is_base").drop("is_base")
+        newest = latest_per_key(every.filter("NOT is_base"), "id", "seq").drop("is_base")
+        stored = base.select("id", F.col("seq").alias("_stored"))
+        newest = newest.join(newest.select("id", "seq").join(stored, "id").filter("_stored > seq").select("id"), "id", "left_anti")
+        kept = base.join(newest.select("id"), "id", "left_anti")
         # The versions are read from files, so using them twice re-reads
         # them rather than recomputing anything.
         return kept.unionByName(newest)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return self._read_all(spark, self.rejects_root, REJECT_SCHEMA)
+        """Rejected messages, each once, however often it was replayed."""
+        return self._read_all(spark, self.rejects_root, REJECT_SCHEMA).distinct()
 
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         return self._read_all(spark, self.counts_root, COUNT_SCHEMA)

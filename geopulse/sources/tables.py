@@ -93,12 +93,19 @@ def stream_table(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """File-backed stream over the files named ``<name>.parquet`` in ``tables_dir``.
+    """File-backed stream over the table ``<tables_dir>/<name>.parquet``.
 
-    A file stream needs a folder, so the stream watches ``tables_dir`` and
+    A table that is a folder of part files is watched itself. A table that is
+    one file has no folder of its own, so the stream watches ``tables_dir`` and
     keeps only files of the table's name. The schema is fixed up front, as a
-    stream cannot infer it.
+    stream cannot infer it. An absent table is an error.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(table_path(tables_dir, name))
+    if files.getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(tables_dir, name), schema, max_files_per_trigger)
     reader = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.config import TRACKED_TAGS
@@ -13,8 +14,16 @@ from geopulse.sources.sinks import publish_topic
 
 
 def collect_messages(feed: DataFrame, tags: Sequence[str] = TRACKED_TAGS, languages: Sequence[str] = ("en",)) -> DataFrame:
-    """Accepted feed lines as topic messages; the same code for a stream or a backfill."""
-    return to_topic_payload(accept_lines(feed, tags, languages))
+    """Accepted feed lines as topic messages; the same code for a stream or a backfill.
+
+    A file-backed topic has no broker to number its messages, so they carry the
+    broker's columns: the time received, one partition, and as offset a hash of
+    the payload, which orders lines of one moment the same way on every run.
+    """
+    messages = to_topic_payload(accept_lines(feed, tags, languages))
+    return messages.withColumns(
+        {"timestamp": F.col("received_at"), "partition": F.lit(0), "offset": F.pmod(F.xxhash64("value"), F.lit(10**15))}
+    )
 
 
 def collect_stream(

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.config import DOCUMENT_COLUMNS, INDEX_TRIGGER
 from geopulse.operators.ingest import basic_documents, check_messages, rejects, valid_documents
-from geopulse.sources.store import DocumentStore, writer_name
+from geopulse.sources.store import DocumentStore, arrival_order, writer_name
 from geopulse.sources.tables import spread
 
 Reporter = Callable[[int, int, int, int], None]
@@ -32,14 +32,18 @@ def _trigger(trigger: str | None) -> dict:
     return {"availableNow": True} if trigger is None else {"processingTime": trigger}
 
 
-def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None = print_batch):
-    """The ``foreachBatch`` body of the geo indexer for one writer (stream)."""
+def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None = print_batch, counted: bool = True):
+    """The ``foreachBatch`` body of the geo indexer for one writer (stream).
+
+    A replay is not ``counted``: its messages were counted when they first came.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Cache only what the batch writes: the payload for rejects, the
         # document columns and the reason. A batch narrower than the
         # cluster is spread first, so parsing uses every core.
-        checked = check_messages(spread(batch)).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
+        ordered = spread(batch).withColumn("seq", arrival_order(batch))
+        checked = check_messages(ordered).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
         try:
             counts = checked.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
@@ -47,6 +51,8 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
                 F.count_if(F.col("error").isNull()).alias("accepted"),
                 F.count_if(F.col("error").isNotNull()).alias("rejected"),
             )
+            if not counted:
+                counts = counts.limit(0)
             store.write_batch(writer, batch_id, valid_documents(checked, keep=("seq",)), rejects(checked), counts)
             if report is not None:
                 row = batch.sparkSession.read.parquet(store.batch_path(writer, batch_id)).first()
@@ -65,6 +71,7 @@ def index_geo_stream(
     trigger: str | None = INDEX_TRIGGER,
     report: Reporter | None = print_batch,
     name: str | None = None,
+    counted: bool = True,
 ) -> StreamingQuery:
     """Start the geo indexer: validate, route rejects, upsert by id.
 
@@ -72,7 +79,7 @@ def index_geo_stream(
     tests); otherwise a micro-batch runs every ``trigger``.
     """
     writer = (
-        messages.writeStream.foreachBatch(index_geo_batch(store, writer_name(checkpoint), report))
+        messages.writeStream.foreachBatch(index_geo_batch(store, writer_name(checkpoint), report, counted))
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(trigger))
     )

@@ -15,7 +15,7 @@ TRACKED = {"#corona", "#coronavirus", "#covid", "#stayathome", "#stayhome", "#co
 TAG_RE = re.compile(r"(?:^|[^\w])(#\w+)")
 TIME_RE = re.compile(
     r"^(mon|tue|wed|thu|fri|sat|sun) +(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) +"
-    r"([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2}) +([+-])([0-9]{2})([0-9]{2}) +([0-9]{4})$",
+    r"([0-9]{1,2}) +([0-9]{2}):([0-9]{2}):([0-9]{2}) +([+-])([0-9]{2})([0-9]{2}) +([0-9]{4})\Z",
     re.IGNORECASE,
 )
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]

@@ -167,15 +167,3 @@ def test_cap_box_on_points_near_the_edge():
                     assert lat_lo <= plat <= lat_hi, (lat, lon, radius, plat, plon)
                     if lon_ranges is not None:
                         assert any(lo <= plon <= hi for lo, hi in lon_ranges), (lat, lon, radius, plat, plon)
-
-
-def test_large_k_uses_distributed_positions(spark, monkeypatch):
-    from geopulse.operators import ranking
-
-    df = spark.range(500).select((F.col("id") % 7).alias("g"), F.col("id"))
-    order = [F.col("g").asc(), F.col("id").asc()]
-    small = ranking.top_rows(df, order, 300, "pos", as_long=True).collect()
-    monkeypatch.setattr(ranking, "TOP_K_IN_ONE_TASK", 10)
-    large = ranking.top_rows(df, order, 300, "pos", as_long=True).collect()
-    assert sorted((r["pos"], r["id"]) for r in small) == sorted((r["pos"], r["id"]) for r in large)
-    assert len(large) == 300

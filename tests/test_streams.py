@@ -14,8 +14,8 @@ from geopulse.streaming.collect import collect_messages
 
 def test_collector_backfill_equals_stream(spark, data_root):
     folder = os.path.join(data_root, "odd")
-    streamed = streams.collect_feed(spark, folder).collect()
-    backfill = collect_messages(read_table(spark, folder, "feed_lines")).collect()
+    streamed = streams.collect_feed(spark, folder).select("value", "received_at").collect()
+    backfill = collect_messages(read_table(spark, folder, "feed_lines")).select("value", "received_at").collect()
     assert Counter(map(tuple, streamed)) == Counter(map(tuple, backfill))
 
 
