@@ -1,9 +1,13 @@
-"""Run a geopulse job from the command line.
+"""Run geopulse jobs and streams from the command line.
 
     python -m geopulse list
     python -m geopulse run dashboard_snapshot /data/landing --show 70
     python -m geopulse run merge_topic_into_store /data/landing --out /data/store/v2
+    python -m geopulse collect /data/feed --topic /data/topic --checkpoint /data/checkpoints/collect
+    python -m geopulse index /data/topic --store /data/store --checkpoint /data/checkpoints/index
 
+``collect`` and ``index`` run until they are stopped, or with ``--once`` until
+all that has landed is done; the same command carries on from the checkpoint.
 ``run`` writes the job's result as Parquet to ``--out`` (a new folder), or
 prints ``--show`` rows. Spark settings come from ``spark-submit`` or the
 environment as usual; streaming and store jobs need ``spark.checkpoint.dir``.
@@ -15,7 +19,17 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from geopulse.config import INDEX_TRIGGER
 from geopulse.plans import panels, reports, streams
+from geopulse.session import use_utc
+from geopulse.sources.store import DocumentStore
+from geopulse.sources.tables import read_post_feed, read_topic
+from geopulse.streaming.collect import collect_stream
+from geopulse.streaming.indexing import index_geo_stream
 
 MODULES = (panels, reports, streams)
 
@@ -27,12 +41,31 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = inspect.signature(fn).parameters
+            needed = [k for k, p in params.items() if p.default is p.empty]
+            if needed == ["spark", "tables_dir"]:
                 found[name] = fn
     return found
 
 
+def collect(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Forward accepted lines of the feed's text files to the topic folder."""
+    feed = read_post_feed(spark, args.feed, streaming=True).withColumn("received_at", F.current_timestamp())
+    return collect_stream(feed, args.topic, args.checkpoint, trigger=args.interval)
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Index the topic, a folder or one of a broker, into the document store."""
+    if args.bootstrap_servers:
+        messages = read_topic(spark, args.topic, args.bootstrap_servers, starting=args.starting)
+    else:
+        messages = read_topic(spark, args.topic, folder=args.topic)
+    return index_geo_stream(messages, DocumentStore(args.store).create(spark), args.checkpoint, trigger=args.interval)
+
+
+STREAMS = {"collect": collect, "index": index}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m geopulse", description=__doc__.splitlines()[0])
@@ -43,8 +76,27 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    collector = sub.add_parser("collect", help="forward accepted feed lines to the topic")
+    collector.add_argument("feed", help="folder where files of feed lines land")
+    collector.add_argument("--topic", required=True, help="folder of the topic")
+    indexer = sub.add_parser("index", help="index the topic into the document store")
+    indexer.add_argument("topic", help="folder of the topic, or its name at the broker")
+    indexer.add_argument("--bootstrap-servers", help="read the topic from this Kafka broker")
+    indexer.add_argument("--starting", default="latest", help="where a new stream starts at the broker")
+    indexer.add_argument("--store", required=True, help="folder of the document store")
+    for stream in (collector, indexer):
+        stream.add_argument("--checkpoint", required=True, help="folder with the stream's progress")
+        when = stream.add_mutually_exclusive_group()
+        when.add_argument("--interval", default=INDEX_TRIGGER, help="time between micro-batches")
+        when.add_argument("--once", dest="interval", action="store_const", const=None, help="stop when all that has landed is done")
     args = parser.parse_args(argv)
 
+    if args.command in STREAMS:
+        spark = SparkSession.builder.appName(f"geopulse-{args.command}").getOrCreate()
+        use_utc(spark)
+        STREAMS[args.command](spark, args).awaitTermination()
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name, fn in sorted(available.items()):
@@ -55,8 +107,6 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see 'python -m geopulse list'", file=sys.stderr)
         return 2
 
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.builder.appName(f"geopulse-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.out:

@@ -60,6 +60,8 @@ EARTH_RADIUS_KM = 6371.0088
 
 # Micro-batch interval of the indexing jobs and refresh intervals of the panels.
 INDEX_TRIGGER = "20 seconds"
+# A backlog of files is read in micro-batches of about this size, every file in turn.
+BATCH_BYTES = 64 << 30
 TOTAL_REFRESH = "2 seconds"
 HISTOGRAM_REFRESH_SECONDS = 15
 

@@ -39,9 +39,9 @@ def saved_query_counts(saved: DataFrame, docs: DataFrame, now=DEFAULT_NOW, ahead
 
     The presets share the upper bound ``now + ahead``, so their ranges nest.
     Each document gets the tier of the shortest preset that holds it, the
-    documents are counted per (country, tier), and the counts are made
-    cumulative over tiers. Queries then join that small table on
-    (country, tier); queries without a country list join its per-tier totals.
+    documents are counted per (country, tier), and from these counts come the
+    cumulative ones of each country and of all together. Queries join that
+    small table, so both inputs are read once.
     """
     now = as_instant(now)
     ts = F.col("created_at")
@@ -57,24 +57,22 @@ def saved_query_counts(saved: DataFrame, docs: DataFrame, now=DEFAULT_NOW, ahead
         .groupBy("country", tier.alias("tier"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    last = len(PRESETS) - 1
-    cumulative = (
-        counted.select("country", F.explode(F.sequence("tier", F.lit(last))).alias("tier"), "n")
-        .groupBy("country", "tier")
+    # Counts for one country and, with ``any``, for all of them, cumulative over tiers.
+    named = F.struct(F.lit(False).alias("any"), F.col("country"))
+    total = F.struct(F.lit(True).alias("any"), F.lit(None).cast("string").alias("country"))
+    counts = (
+        counted.select(F.explode(F.array(named, total)).alias("pick"), F.sequence("tier", F.lit(len(PRESETS) - 1)).alias("tiers"), "n")
+        .select("pick.*", F.explode("tiers").alias("tier"), "n")
+        .groupBy("any", "country", "tier")
         .agg(F.sum("n").alias("n"))
+        .filter("any or country is not null")
     )
-    any_country = cumulative.groupBy("tier").agg(F.sum("n").alias("n"))
 
-    active = saved.filter(F.col("active")).select(
-        "query_id", _preset_tier(F.col("preset")).alias("tier"), "countries"
+    listed = F.transform(
+        F.array_distinct(F.filter("countries", lambda c: c.isNotNull())), lambda c: F.struct(F.lit(False).alias("any"), c.alias("country"))
     )
-    listed = active.filter(F.col("countries").isNotNull()).select(
-        "query_id",
-        "tier",
-        F.explode(F.array_distinct(F.filter("countries", lambda c: c.isNotNull()))).alias("country"),
-    )
-    by_country = listed.join(cumulative, ["country", "tier"]).select("query_id", "n")
-    unfiltered = active.filter(F.col("countries").isNull()).join(any_country, "tier").select("query_id", "n")
-    matched = by_country.unionByName(unfiltered)
-    zeros = active.select("query_id", F.lit(0).cast("long").alias("n"))
-    return matched.unionByName(zeros).groupBy("query_id").agg(F.sum("n").cast("long").alias("n"))
+    picks = F.when(F.col("countries").isNull(), F.array(total)).otherwise(listed)
+    active = saved.filter(F.col("active")).select("query_id", _preset_tier(F.col("preset")).alias("tier"), F.explode_outer(picks).alias("pick"))
+    asked = active.select("query_id", "tier", "pick.any", F.coalesce("pick.country", F.lit("")).alias("_country"))
+    found = asked.join(counts.withColumn("_country", F.coalesce("country", F.lit(""))), ["any", "_country", "tier"], "left")
+    return found.groupBy("query_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))

@@ -29,13 +29,11 @@ def _cell(lon, lat):
 
 
 def area_cells(areas: DataFrame) -> DataFrame:
-    """One row per (area, grid cell its vertex box touches)."""
+    """``area_id`` and ``cell`` for every grid cell that an area's vertex box touches, each pair once."""
     lons = F.transform("vertices", lambda v: v["lon"])
     lats = F.transform("vertices", lambda v: v["lat"])
     boxed = areas.select(
         "area_id",
-        "name",
-        "vertices",
         F.floor(F.array_min(lons) / GRID_DEGREES).cast("long").alias("x0"),
         F.floor(F.array_max(lons) / GRID_DEGREES).cast("long").alias("x1"),
         F.floor(F.array_min(lats) / GRID_DEGREES).cast("long").alias("y0"),
@@ -43,15 +41,19 @@ def area_cells(areas: DataFrame) -> DataFrame:
     )
     with_x = boxed.withColumn("cx", F.explode(F.sequence("x0", "x1")))
     with_xy = with_x.withColumn("cy", F.explode(F.sequence("y0", "y1")))
-    return with_xy.select("area_id", "name", "vertices", (F.col("cx") * 100000 + F.col("cy")).alias("cell"))
+    return with_xy.select("area_id", (F.col("cx") * 100000 + F.col("cy")).alias("cell")).distinct()
 
 
 def documents_in_areas(docs: DataFrame, areas: DataFrame) -> DataFrame:
-    """Pairs (document, area) with the document's point inside the area."""
+    """Pairs (document, area) with the document's point inside the area.
+
+    Cells find the nearby areas by id; the vertices are joined afterwards, so an
+    area over many cells is not copied into each of them.
+    """
     pts = docs.select("id", "created_at", "latitude", "longitude", _cell(F.col("longitude"), F.col("latitude")).alias("cell"))
-    cells = area_cells(areas)
-    pairs = pts.join(cells, "cell")
-    return pairs.filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("vertices"))).drop("cell", "vertices")
+    nearby = pts.join(area_cells(areas), "cell").drop("cell")
+    pairs = nearby.join(areas.select("area_id", "name", "vertices"), "area_id")
+    return pairs.filter(point_in_ring(F.col("longitude"), F.col("latitude"), F.col("vertices"))).drop("vertices")
 
 
 def area_post_counts(docs: DataFrame, areas: DataFrame) -> DataFrame:

@@ -181,15 +181,9 @@ def replay_start_offsets(messages: DataFrame, start_time) -> DataFrame:
     )
 
 
-def replay_from_time(messages: DataFrame, start_time) -> DataFrame:
-    """Messages at or after each partition's start offset, whatever their own time.
-
-    The start offsets are one row per partition, so they are broadcast.
-    """
-    starts = F.broadcast(replay_start_offsets(messages, start_time))
-    return messages.join(starts, "partition").filter(F.col("offset") >= F.col("start_offset")).select(
-        "seq", "partition", "offset", "timestamp", payload_text(F.col("value")).alias("value")
-    )
+def replayed_messages(messages: DataFrame) -> DataFrame:
+    """Messages as a reader sees them: their place in the topic and their payload as text."""
+    return messages.select("seq", "partition", "offset", "timestamp", payload_text(F.col("value")).alias("value"))
 
 
 def place_boxes(messages: DataFrame) -> DataFrame:

@@ -122,9 +122,12 @@ def histogram_values(
     now=DEFAULT_NOW,
     value_field: str = "latitude",
     group_field: str = "country_code",
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    gap: dt.timedelta = histograms.TWELVE_HOURS,
 ) -> DataFrame:
-    """Sum of a numeric field per 12-hour bucket and group."""
-    return histograms.histogram_values(_docs(spark, tables_dir), now, None, None, histograms.TWELVE_HOURS, value_field, group_field)
+    """Sum of a numeric field per bucket of ``gap`` and group, over the dashboard range unless told otherwise."""
+    return histograms.histogram_values(_docs(spark, tables_dir), now, start, end, gap, value_field, group_field)
 
 
 def histogram_shares(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, series_field: str = "country_code") -> DataFrame:

@@ -9,24 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopulse.config import DEFAULT_NOW
+from geopulse.config import DEFAULT_NOW, DOCUMENT_COLUMNS
 from geopulse.operators import store as store_ops
-from geopulse.config import DOCUMENT_COLUMNS
 from geopulse.operators.ingest import check_messages, rejects, valid_documents
-from geopulse.operators.topic import replay_from_time
+from geopulse.operators.topic import replay_start_offsets, replayed_messages
 from geopulse.session import new_work_folder, use_utc
-from geopulse.sources.sinks import read_json_lines, write_json_lines
+from geopulse.sources.sinks import publish_topic, read_json_lines, write_json_lines
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import BASIC_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_table
+from geopulse.sources.tables import BASIC_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_folder, stream_table
 from geopulse.streaming import live
 from geopulse.streaming.collect import collect_stream
-from geopulse.streaming.indexing import index_basic_stream, index_geo_stream
+from geopulse.streaming.indexing import index_basic_stream, index_geo_stream, replay_stream
+
 
 def _run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
+
 def collect_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the collector over the landed feed and return the topic it wrote."""
     use_utc(spark)
@@ -36,9 +37,11 @@ def collect_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic_schema = "value binary, received_at timestamp"
     return spark.read.schema(topic_schema).parquet(f"{work}/topic").select("value", "received_at")
 
+
 def _topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return stream_table(spark, tables_dir, "topic_messages", TOPIC_SCHEMA, max_files)
 
+
 def index_geo_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the whole topic as a stream into a new store; return its documents."""
     use_utc(spark)
@@ -47,6 +50,7 @@ def index_geo_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(index_geo_stream(_topic_stream(spark, tables_dir), store, f"{work}/checkpoint", trigger=None))
     return store.current(spark)
 
+
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the topic as a stream and return the per-batch message counts."""
     use_utc(spark)
@@ -55,6 +59,7 @@ def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(index_geo_stream(_topic_stream(spark, tables_dir), store, f"{work}/checkpoint", trigger=None))
     return store.batch_counts(spark)
 
+
 def index_basic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index the topic into basic documents; return every row appended."""
     use_utc(spark)
@@ -63,6 +68,7 @@ def index_basic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(index_basic_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
     return spark.read.schema(BASIC_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/documents")
 
+
 def _checked_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     """Validate the topic once into ``<work>/checked`` and read it back.
 
@@ -123,6 +129,7 @@ def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_json_lines(read_table(spark, tables_dir, "geo_documents"), folder)
     return read_json_lines(spark, folder)
 
+
 def live_panels_exact(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Stream the stored documents and the topic into the live panels; return them."""
     use_utc(spark)
@@ -144,6 +151,7 @@ def live_histogram_incremental(spark: SparkSession, tables_dir: str, now=DEFAULT
     _run_to_end(live.live_histogram_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", now, watermark))
     return live.incremental_counts(spark, folder)
 
+
 def live_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the per-country stream over the topic; return the final counts."""
     use_utc(spark)
@@ -152,6 +160,7 @@ def live_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_to_end(live.live_country_stream(_topic_stream(spark, tables_dir), folder, f"{work}/checkpoint", trigger=None))
     return live.country_counts(spark, folder)
 
+
 def live_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the per-hashtag stream over the topic; return the final counts."""
     use_utc(spark)
@@ -162,22 +171,30 @@ def live_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_topic_from_time(spark: SparkSession, tables_dir: str, start_time="2024-04-01T00:00:00Z") -> DataFrame:
-    """Messages from each partition's first offset at or after ``start_time``."""
+    """Replay the topic from each partition's first offset at or after ``start_time``.
+
+    The replayed messages go through the indexer into a new store; they are the result.
+    """
     use_utc(spark)
-    return replay_from_time(read_table(spark, tables_dir, "topic_messages"), start_time)
+    work = new_work_folder(spark, "replay")
+    store = DocumentStore(f"{work}/store").create(spark)
+    return replay_into_store(spark, tables_dir, store, work, start_time)
 
 
-def replay_into_store(spark: SparkSession, tables_dir: str, store: DocumentStore, checkpoint: str, start_time) -> None:
-    """Re-read the topic as a stream from per-partition start offsets found
-    from ``start_time`` and feed it to the indexer. The indexer's upsert keeps
-    the latest version per id, so replaying messages it has seen is harmless.
-    """
-    from geopulse.operators.topic import replay_start_offsets
-    from geopulse.streaming.indexing import replay_stream
+def replay_into_store(spark: SparkSession, tables_dir: str, store: DocumentStore, work: str, start_time) -> DataFrame:
+    """Stream the topic again from per-partition start offsets into ``store``.
 
+    The replayed messages are landed in ``work`` and indexed from there, and
+    returned with their payload as text. The indexer's upsert keeps the latest
+    version per id, so replaying messages it has seen is harmless.
+    """
     starts = replay_start_offsets(read_table(spark, tables_dir, "topic_messages"), start_time)
     replayed = replay_stream(_topic_stream(spark, tables_dir), starts)
-    _run_to_end(index_geo_stream(replayed, store, checkpoint, trigger=None, report=None, counted=False))
+    landed = f"{work}/replayed"
+    _run_to_end(publish_topic(replayed, landed, f"{work}/replay-checkpoint"))
+    messages = stream_folder(spark, landed, TOPIC_SCHEMA)
+    _run_to_end(index_geo_stream(messages, store, f"{work}/index-checkpoint", trigger=None, report=None, counted=False))
+    return replayed_messages(spark.read.schema(TOPIC_SCHEMA).parquet(landed))
 
 
 def merged_top_countries(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, k: int | None = 200) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+from geopulse.config import BATCH_BYTES
 
 TOPIC_SCHEMA = T.StructType(
     [
@@ -86,6 +89,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _bounded_reader(spark: SparkSession, schema: T.StructType, max_files: int | None) -> DataStreamReader:
+    """A file stream reader whose micro-batches hold ``max_files`` files, else about ``BATCH_BYTES``."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -106,14 +117,8 @@ def stream_table(
         raise FileNotFoundError(table_path(tables_dir, name))
     if files.getFileStatus(path).isDirectory():
         return stream_folder(spark, table_path(tables_dir, name), schema, max_files_per_trigger)
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    reader = _bounded_reader(spark, schema, max_files_per_trigger)
+    return reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "false").parquet(tables_dir)
 
 
 def stream_folder(
@@ -123,10 +128,7 @@ def stream_folder(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """File-backed stream over every Parquet file landed in ``folder``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return _bounded_reader(spark, schema, max_files_per_trigger).parquet(folder)
 
 
 def read_post_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -29,7 +29,7 @@ def test_replay_into_an_indexed_store_changes_nothing(spark, data_root):
     q = index_geo_stream(stream_table(spark, folder, "topic_messages", TOPIC_SCHEMA), store, f"{work}/ck1", trigger=None, report=None)
     q.awaitTermination()
     before = Counter(map(tuple, store.current(spark).collect()))
-    streams.replay_into_store(spark, folder, store, f"{work}/ck2", "2024-04-01T00:00:00Z")
+    streams.replay_into_store(spark, folder, store, f"{work}/again", "2024-04-01T00:00:00Z")
     after = Counter(map(tuple, store.current(spark).collect()))
     assert before == after
     replayed = streams.replay_topic_from_time(spark, folder).count()
