@@ -9,6 +9,8 @@ from geopulse.session import new_work_folder
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+# Groups of tasks that a sample's keys are ranked in before they are ranked together.
+RANKING_GROUPS = 32
 
 
 def held_out(key: Column, modulo: int, remainder: int) -> Column:
@@ -52,14 +54,14 @@ def sample_texts(
     key, text or stratum are never taken.
     """
     usable = docs.filter(F.col(text).isNotNull() & F.col(stratum).isNotNull() & F.col(key).isNotNull())
-    order = Window.partitionBy("_value").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (
-        usable.select(F.col(stratum).alias("_value"), F.col(key).alias("_key"))
-        .distinct()
-        .withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") <= rows)
-        .drop("_rank")
-    )
+    order = [F.xxhash64("_key"), F.col("_key")]
+    keys = usable.select(F.col(stratum).alias("_value"), F.col(key).alias("_key")).distinct()
+    # Every task passes on its first keys of a stratum. They meet in groups first,
+    # so that a common stratum does not gather those of all tasks at once.
+    grouped = keys.withColumn("_group", F.spark_partition_id() % RANKING_GROUPS)
+    leading = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_value", "_group").orderBy(*order))).filter(F.col("_rank") <= rows)
+    final = F.row_number().over(Window.partitionBy("_value").orderBy(*order))
+    chosen = leading.select("_value", "_key").withColumn("_rank", final).filter(F.col("_rank") <= rows).drop("_rank")
     taken = F.col(text) if chars is None else F.substring(text, 1, chars)
     texts = usable.select(F.col(stratum).alias("_value"), F.col(key).alias("_key"), taken.alias("_text"))
     # ``rows`` keys per stratum: small whatever the size of the corpus.

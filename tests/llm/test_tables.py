@@ -181,3 +181,14 @@ def test_empty_tables(spark):
     assert mixing.plan_mix(none).count() == mixing.mix(none).count() == bpe.encode(none, ranks).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_samples_take_the_first_hashes_of_every_stratum(spark):
+    from geopulse.llm.common import sample_texts
+
+    rows = spark.range(0, 3000, 1, 50).selectExpr("id as doc_id", "if(id % 10 = 0, 'rare', 'common') as lang", "concat('text ', id) as text")
+    odd = spark.createDataFrame([(None, "rare", "x"), (1, None, "x"), (2, "rare", None)], "doc_id long, lang string, text string")
+    ranked = rows.selectExpr("doc_id", "lang", "text", "row_number() over (partition by lang order by xxhash64(doc_id), doc_id) as r")
+    expected = {(r["lang"], r["text"]) for r in ranked.filter("r <= 7").collect()}
+    found = sample_texts(rows.union(rows).union(odd), "lang", 7)
+    assert len(found) == 14 and set(found) == expected
