@@ -39,12 +39,15 @@ GIVEN = (
 )
 TITLES = ("Mr.", "Mrs.", "Ms.", "Miss", "Dr.", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr.", "Sra.", "господин", "госпожа")
 
-# A word with a digit or an at sign, and the ones after it that may belong to the same number.
+# Keys, passwords and tokens may hold letters only, so they are looked for in the whole text.
+SECRET = re.compile(
+    r"(?P<key>\bAKIA[A-Z0-9]{16}\b)"
+    r"|password=(?P<password>[^\s\"']{6,})|token = \"(?P<quoted>[^\s\"]{8,})(?=\")|token=(?P<token>[^\s\"']{8,})"
+)
+# Everything else has a digit or an at sign: a word with one, and the ones after it that may belong to the same number.
 ISLAND = re.compile(r"(?<!\S)[^\s\d@]*+[\d@]\S*(?: [\d(+.-]\S*)*")
 ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-    r"|(?P<key>\bAKIA[A-Z0-9]{16}\b)"
-    r"|(?P<secret>(?<=password=)[^\s\"']{6,}|(?<=token = \")[^\s\"]{8,}(?=\")|(?<=token=)[^\s\"']{8,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]\d{2,5}){1,4}(?!\d)|\+\d{8,15}(?!\d)"
     r"|(?<![\d(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))"
@@ -58,7 +61,7 @@ NAME = re.compile(r"[^\W\d_a-zа-яß-öø-ÿ]\w+(?: [^\W\d_a-zа-яß-öø-ÿ][
 
 def detect(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the entities in a text, in order and without overlap."""
-    found = []
+    found = [(*m.span(m.lastgroup), "key" if m.lastgroup == "key" else "secret") for m in SECRET.finditer(text)]
     for island in ISLAND.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in ENTITY.finditer(text, *island.span())]
     for match in NAMED.finditer(text):
@@ -67,8 +70,13 @@ def detect(text: str) -> list[tuple[int, int, str]]:
         name = NAME.match(text, match.end() if match.group()[:-1] in TITLES else match.start())
         if name and (name.start() > match.start() or " " in name.group()):
             found.append((*name.span(), "name"))
-    found.sort()
-    return [x for x, before in zip(found, [(0, 0, ""), *found], strict=False) if x[0] >= before[1]]
+    # Of those that overlap, the first stays, and the longest of those that begin together.
+    kept, end = [], 0
+    for each in sorted(found, key=lambda x: (x[0], -x[1])):
+        if each[0] >= end:
+            kept.append(each)
+            end = each[1]
+    return kept
 
 
 def permute(symbols: list[int], sizes: list[int], key: bytes, tweak: str) -> list[int]:
