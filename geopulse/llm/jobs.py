@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geopulse.llm import bpe, duplicates, language, likelihood, mixing, neardup, neighbours, surrogates, toxicity
 from geopulse.llm.common import documents, held_out
+from geopulse.llm.names import GIVEN
 
 # A text counts as toxic from this probability on.
 TOXIC_FROM = 0.3
@@ -92,12 +93,15 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
-def replace_personal_data(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+def replace_personal_data(
+    spark: SparkSession, tables_dir: str, key: bytes | None = None, names: tuple[tuple[str, ...], ...] = GIVEN
+) -> DataFrame:
     """Every document with its personal data and secrets replaced by surrogates.
 
     ``key`` decides the surrogates; without one a new key is drawn, so that nobody
-    can undo the replacement.
+    can undo the replacement. ``names`` are the given names to look for, in groups
+    of one gender and script.
     """
-    found = surrogates.pseudonymise(F.col("text"), key or os.urandom(32))
+    found = surrogates.pseudonymise(F.col("text"), key or os.urandom(32), names)
     rows = documents(spark, tables_dir).select("doc_id", found.alias("found"))
     return rows.select("doc_id", "found.text", "found.entities", F.size("found.entities").alias("n_entities"))

@@ -13,13 +13,16 @@ this keeps the mapping one-to-one.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geopulse.llm.names import GIVEN
+
 RESULT = "text string, entities array<struct<kind: string, start: int, surrogate: string>>"
 STEPS = 8
 
@@ -30,13 +33,6 @@ CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 HEX = "0123456789abcdef"
 DIGITS = "0123456789"
 
-# Common given names by gender and script.
-GIVEN = (
-    ("Anna", "Maria", "Emma", "Julia", "Laura", "Sarah", "Sophie", "Claire", "Elena", "Lucia", "Carmen", "Alice"),
-    ("Peter", "Thomas", "Martin", "Daniel", "Michael", "David", "Pierre", "Antoine", "Carlos", "Javier", "Stefan", "James"),
-    ("Анна", "Мария", "Ольга", "Елена", "Наталья", "Ирина", "Светлана", "Татьяна"),
-    ("Иван", "Пётр", "Сергей", "Алексей", "Дмитрий", "Андрей", "Николай", "Михаил"),
-)
 TITLES = ("Mr.", "Mrs.", "Ms.", "Miss", "Dr.", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr.", "Sra.", "господин", "госпожа")
 
 # Keys, passwords and tokens may hold letters only, so they are looked for in the whole text.
@@ -54,28 +50,65 @@ ENTITY = re.compile(
     r"|(?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d.])\d{13,19}(?!\d)|(?<![\d.])\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}(?!\d))"
 )
-# A known given name or a title, and the capitalised words that are the name.
-NAMED = re.compile("(?:" + "|".join(map(re.escape, [*TITLES, *(name for names in GIVEN for name in names)])) + ") ")
-NAME = re.compile(r"[^\W\d_a-zа-яß-öø-ÿ]\w+(?: [^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+)?")
+TITLE = re.compile(r"(?:" + "|".join(map(re.escape, TITLES)) + ") ")
+CAPITAL = r"[^\W\d_a-zа-яß-öø-ÿ]"
+CAPITALISED = re.compile(rf"{CAPITAL}\w+")
+# A name's word may be joined of several (Anne-Marie, O'Brien); initials and particles may stand before the next one.
+NAME = re.compile(rf"{CAPITAL}\w*(?:['’-]{CAPITAL}\w+)+|{CAPITAL}\w+")
+NEXT = re.compile(rf" (?:{CAPITAL}\. )*(?:(?:von|van|de|di|da|del|du|bin|ibn) (?:(?:der|den|la|las|los) )?)?(?P<word>{NAME.pattern})")
+PIECE = re.compile(r"[^\W_]+")
+
+
+@lru_cache(maxsize=8)
+def exchange(key: bytes, names: tuple[tuple[str, ...], ...] = GIVEN) -> dict[str, str]:
+    """For every given name another one of its group; a group has the names of one gender and script."""
+    others: dict[str, str] = {}
+    for group in names:
+        ranked = sorted(set(group) - others.keys(), key=lambda n: blake2b(n.encode(), key=key).digest())
+        if len(ranked) == 1:
+            raise ValueError(f"no other name to exchange {ranked[0]} for")
+        others |= zip(ranked, ranked[1:] + ranked[:1], strict=True)
+    return others
+
+
+def find_names(text: str, given: Container[str]) -> list[tuple[int, int, str]]:
+    """Names after a title, given names with a surname, and every other mention of a word of these names."""
+    starts = [(m.end(), True) for m in TITLE.finditer(text) if not (m.start() and text[m.start() - 1].isalnum())]
+    starts += [(m.start(), False) for m in CAPITALISED.finditer(text) if m.group() in given and not (m.start() and text[m.start() - 1].isalnum())]
+    found, words, end = [], set(), 0
+    for start, titled in sorted(starts):
+        name = NAME.match(text, start) if start >= end else None
+        if not name:
+            continue
+        stop = name.end()
+        while more := NEXT.match(text, stop):
+            stop = more.end()
+            if more["word"] not in given:
+                break
+        if titled or stop > name.end():
+            found.append((start, stop, "name"))
+            words.update(CAPITALISED.findall(text, start, stop))
+            end = stop
+    if words:
+        found += [(*m.span(), "name") for m in CAPITALISED.finditer(text) if m.group() in words]
+    return found
 
 
-def detect(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of the entities in a text, in order and without overlap."""
+def detect(text: str, given: Container[str]) -> list[tuple[int, int, str]]:
+    """Start, end and kind of the entities in a text, in order and without overlap. ``given`` has the known given names."""
     found = [(*m.span(m.lastgroup), "key" if m.lastgroup == "key" else "secret") for m in SECRET.finditer(text)]
     for island in ISLAND.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in ENTITY.finditer(text, *island.span())]
-    for match in NAMED.finditer(text):
-        if match.start() and text[match.start() - 1].isalnum():
-            continue
-        name = NAME.match(text, match.end() if match.group()[:-1] in TITLES else match.start())
-        if name and (name.start() > match.start() or " " in name.group()):
-            found.append((*name.span(), "name"))
-    # Of those that overlap, the first stays, and the longest of those that begin together.
-    kept, end = [], 0
-    for each in sorted(found, key=lambda x: (x[0], -x[1])):
-        if each[0] >= end:
-            kept.append(each)
-            end = each[1]
+    found += find_names(text, given)
+    # Of those that overlap, the first stays, and the longest of those that begin together. A name ends where another kind begins.
+    kept: list[tuple[int, int, str]] = []
+    for start, end, kind in sorted(found, key=lambda x: (x[0], x[2] == "name", -x[1])):
+        if kept and start < kept[-1][1]:
+            if kind == "name" or kept[-1][2] != "name":
+                continue
+            first = kept.pop()[0]
+            kept.append((first, first + len(text[first:start].rstrip()), "name"))
+        kept.append((start, end, kind))
     return kept
 
 
@@ -155,16 +188,20 @@ def _phone(text: str, key: bytes) -> str:
     return country + recode(text[len(country) :], (DIGITS,), key, f"phone{country}")
 
 
-def _name(text: str, key: bytes) -> str:
-    return " ".join(_name_part(part, key) for part in text.split(" "))
+def _name(text: str, key: bytes, given: dict[str, str]) -> str:
+    """Each word on its own, so that it has the same surrogate where it stands alone. Particles stay."""
 
+    def one(match: re.Match) -> str:
+        word = match.group()
+        if word in given or word.islower():
+            return given.get(word, word)
+        new = recode(word, (VOWELS, CONSONANTS, CYRILLIC), key, "name")
+        # The given names are taken by each other.
+        while new in given:
+            new = recode(new, (VOWELS, CONSONANTS, CYRILLIC), key, "name")
+        return new
 
-def _name_part(part: str, key: bytes) -> str:
-    for names in GIVEN:
-        if part in names:
-            ranked = sorted(names, key=lambda n: blake2b(n.encode(), key=key).digest())
-            return ranked[(ranked.index(part) + 1) % len(ranked)]
-    return recode(part, (VOWELS, CONSONANTS, CYRILLIC), key, "name")
+    return PIECE.sub(one, text)
 
 
 # Per kind: the permutation, and what original and surrogate must have in common.
@@ -176,16 +213,17 @@ KINDS: dict[str, tuple[Callable[[str, bytes], str], Callable[[str], object]]] =
     "phone": (_phone, lambda _: None),
     "id": (lambda t, k: recode(t, (DIGITS,), k, "id"), lambda _: None),
     "card": (lambda t, k: recode(t, (DIGITS,), k, "card"), checks_out),
-    "name": (_name, lambda _: None),
 }
 
 
-def surrogate(kind: str, original: str, key: bytes) -> str:
-    """What replaces ``original``. Permutes until the surrogate follows the same rules.
+def surrogate(kind: str, original: str, key: bytes, given: dict[str, str] | None = None) -> str:
+    """What replaces ``original``; ``given`` is the ``exchange`` of given names. Permutes until the surrogate follows the same rules.
 
     A permutation comes back to where it began, so this ends, and two originals
     never end at the same surrogate.
     """
+    if kind == "name":
+        return _name(original, key, exchange(key) if given is None else given)
     change, rules = KINDS[kind]
     wanted, found = rules(original), change(original, key)
     while found != original and rules(found) != wanted:
@@ -193,13 +231,14 @@ def surrogate(kind: str, original: str, key: bytes) -> str:
     return found
 
 
-def replace(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
+def replace(text: str | None, key: bytes, given: dict[str, str] | None = None) -> tuple[str | None, list[dict]]:
     """The text with surrogates, and their kinds and places in it. Null stays null."""
     if not text:
         return text, []
+    given = exchange(key) if given is None else given
     out, entities, at, length = [], [], 0, 0
-    for start, end, kind in detect(text):
-        new = surrogate(kind, text[start:end], key)
+    for start, end, kind in detect(text, given):
+        new = surrogate(kind, text[start:end], key, given)
         out += [text[at:start], new]
         length += start - at
         entities.append({"kind": kind, "start": length, "surrogate": new})
@@ -208,13 +247,17 @@ def replace(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     return "".join([*out, text[at:]]), entities
 
 
-def pseudonymise(text: Column, key: bytes) -> Column:
-    """Struct of the new ``text`` and its ``entities``; see ``replace``. The same key gives the same surrogates."""
+def pseudonymise(text: Column, key: bytes, names: tuple[tuple[str, ...], ...] = GIVEN) -> Column:
+    """Struct of the new ``text`` and its ``entities``; see ``replace``. The same key gives the same surrogates.
+
+    ``names`` are the given names to look for, in groups of one gender and script.
+    """
 
     @F.pandas_udf(RESULT)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        given = exchange(key, names)
         for texts in batches:
-            yield pd.DataFrame([replace(t, key) for t in texts], columns=["text", "entities"])
+            yield pd.DataFrame([replace(t, key, given) for t in texts], columns=["text", "entities"])
 
     return run(text)
 
