@@ -16,9 +16,9 @@ from geopulse.llm.common import documents, written
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or two languages fit equally well."""
-    dictionaries = language.learn_dictionaries(docs)
-    return docs.withColumn("_found", language.identify(F.col("text"), dictionaries)).filter("_found.accepted").select(docs.columns)
+    """Drop documents whose language cannot be told: no letters, an unknown language, or several at once."""
+    languages = language.learn_languages(docs)
+    return docs.withColumn("_found", language.identify(F.col("text"), languages)).filter("_found.accepted").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

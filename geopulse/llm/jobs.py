@@ -49,7 +49,7 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled ones that are not held out."""
     docs = documents(spark, tables_dir)
     out = held_out(F.col("doc_id"), 3, 1)
-    found = language.identify(F.col("text"), language.learn_dictionaries(docs.filter(~out)))
+    found = language.identify(F.col("text"), language.learn_languages(docs.filter(~out)))
     rows = docs.select("doc_id", out.alias("held_out"), found.alias("found"))
     return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
 
