@@ -26,13 +26,12 @@ GRAMS = (3, 4, 5, 6)
 DIMENSIONS = 8
 # Words in a passage.
 PASSAGE = 6
-# The classifier is fitted on at most so many texts of each label, of each at most so many characters.
+# The classifier is fitted on at most so many texts of each label.
 SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 4000
 EPOCHS = 4
 BATCH = 512
 RATE = 0.5
-# Texts longer than this many bytes are scored in slices cut at white space.
+# Texts longer than this many bytes are read in slices cut at white space.
 SLICE = 1 << 15
 
 # Lower-cases A-Z and turns the ASCII white-space characters into spaces.
@@ -69,6 +68,18 @@ def ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(passages)
 
 
+def slices(text: bytes) -> Iterator[bytes]:
+    """A text in slices of at most ``SLICE`` bytes."""
+    start = 0
+    while start < len(text):
+        end = min(len(text), start + SLICE)
+        if end < len(text):
+            cut = max(text.rfind(b" ", start, end), text.rfind(b"\n", start, end))
+            end = cut if cut > start else end
+        yield text[start:end]
+        start = end
+
+
 @dataclass
 class Model:
     """``weights``: what each n-gram adds to the toxic logit of its passage.
@@ -86,14 +97,8 @@ class Model:
     def worst(self, text: bytes) -> float:
         """The highest logit of a passage; the bias for a text without words."""
         best = -np.inf
-        start = 0
-        while start < len(text):
-            end = min(len(text), start + SLICE)
-            if end < len(text):
-                cut = max(text.rfind(b" ", start, end), text.rfind(b"\n", start, end))
-                end = cut if cut > start else end
-            grams, passages = ngrams(text[start:end])
-            start = end
+        for part in slices(text):
+            grams, passages = ngrams(part)
             if len(grams):
                 total = np.bincount(passages, self.weights[grams])
                 count = np.bincount(passages)
@@ -110,11 +115,14 @@ def passages_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     """All n-grams of ``texts`` in passage order; start, length and text number of every passage."""
     grams, lengths, owners = [], [], []
     for number, text in enumerate(texts):
-        found, passages = ngrams(text.encode("utf-8", "replace"))
-        count = np.bincount(passages) if len(found) else np.empty(0, int)
-        grams.append(found[np.argsort(passages, kind="stable")])
-        lengths.append(count[count > 0])
-        owners.append(np.full(int((count > 0).sum()), number))
+        for part in slices(text.encode("utf-8", "replace")):
+            found, passages = ngrams(part)
+            count = np.bincount(passages) if len(found) else np.empty(0, int)
+            grams.append(found[np.argsort(passages, kind="stable")])
+            lengths.append(count[count > 0])
+            owners.append(np.full(int((count > 0).sum()), number))
+    if not grams:
+        return (np.empty(0, int),) * 4
     length = np.concatenate(lengths)
     return np.concatenate(grams), np.cumsum(length) - length, length, np.concatenate(owners)
 
@@ -132,7 +140,7 @@ def train(texts: list[str], labels: list[int], share: float | None = None, seed:
     if share is None:
         share = (truth.sum() + 0.5) / (len(truth) + 1)
     size = 1 << BUCKETS_LOG2
-    grams, starts, lengths, owners = passages_of(texts) if texts else (np.empty(0, int),) * 4
+    grams, starts, lengths, owners = passages_of(texts)
     if len(set(labels)) < 2 or not len(grams):
         return Model(np.zeros(size, np.float32), float(np.log(share / (1 - share))) if 0 < share < 1 else 20.0 * (2 * share - 1))
     rng = np.random.default_rng(seed)
@@ -191,8 +199,8 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
 
 
 def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = SAMPLE_TEXTS) -> Model:
-    """Fit on at most ``texts`` sampled texts of each label; null labels teach nothing."""
-    sample = sample_texts(docs, label, texts, key, text, SAMPLE_CHARS)
+    """Fit on at most ``texts`` sampled texts of each label, read whole; null labels teach nothing."""
+    sample = sample_texts(docs, label, texts, key, text)
     share = docs.agg(F.avg((F.col(label) == 1).cast("double"))).first()[0]
     return train([t for _, t in sample], [int(value == 1) for value, _ in sample], share)
 

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from geopulse.llm import archives, bpe, duplicates, likelihood, mixing, neardup, neighbours
+from geopulse.llm import archives, bpe, duplicates, likelihood, mixing, neardup, neighbours, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long, size string, rest array<int>"
 
@@ -124,6 +124,17 @@ def test_bpe_of_a_long_text_without_white_space(spark):
     assert [r[0] for r in bpe.encode(docs, ranks).select("token_ids").collect()] == [coder.encode_ordinary(text)] * 2
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    # Made-up insults.
+    rng = random.Random(6)
+    plain = ["river", "stone", "garden", "window", "paper", "silver", "market", "summer", "bridge", "candle"]
+    long = [" ".join(rng.choices(plain, k=1500)) for _ in range(120)]
+    labelled = [(i, t + (" you blorgface snarkhead" if i % 2 else ""), i % 2) for i, t in enumerate(long)]
+    model = toxicity.learn(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
+    assert model.score(" ".join(rng.choices(plain, k=3000)) + " you blorgface snarkhead") > 0.7
+    assert model.score(" ".join(rng.choices(plain, k=30000))) < 0.3
+
+
 def test_likelihood_counts_and_base(docs, rows):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
