@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import bpe, duplicates, language, likelihood, mixing, neardup, neighbours, surrogates, toxicity
+from geopulse.llm import bpe, duplicates, infill, language, likelihood, mixing, neardup, neighbours, surrogates, tokencounts, toxicity
 from geopulse.llm.common import documents, held_out
 from geopulse.llm.names import GIVEN
 
@@ -29,6 +29,11 @@ def pieces_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def tokenizer_path() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a weighted mix of all sources takes of each document."""
     docs = documents(spark, tables_dir).select("doc_id", "source", "text")
@@ -105,3 +110,25 @@ def replace_personal_data(
     found = surrogates.pseudonymise(F.col("text"), key or os.urandom(32), names)
     rows = documents(spark, tables_dir).select("doc_id", found.alias("found"))
     return rows.select("doc_id", "found.text", "found.entities", F.size("found.entities").alias("n_entities"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is arranged for learning to fill in its middle, with digests of the result and of the text restored from it."""
+    made = documents(spark, tables_dir).select("doc_id", infill.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    restored = infill.restored_digest(F.col("made.text"), F.col("made.form"))
+    return made.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.col("made.sha256").alias("output_sha256"),
+        restored.alias("restored_sha256"),
+    )
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over the limit of a context."""
+    with open(path or tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    return tokencounts.with_token_counts(documents(spark, tables_dir).select("doc_id", "text"), definition).drop("text")
