@@ -20,15 +20,13 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.config import INDEX_TRIGGER
 from geopulse.plans import panels, reports, streams
 from geopulse.session import use_utc
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import read_post_feed, read_topic
-from geopulse.streaming.collect import collect_stream
+from geopulse.sources.tables import FEED_SCHEMA, read_post_feed, read_topic, stream_folder
+from geopulse.streaming.collect import collect_stream, report_batches
 from geopulse.streaming.indexing import index_geo_stream
 
 MODULES = (panels, reports, streams)
@@ -48,19 +46,22 @@ def jobs() -> dict:
     return found
 
 
-def collect(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    """Forward accepted lines of the feed's text files to the topic folder."""
-    feed = read_post_feed(spark, args.feed, streaming=True).withColumn("received_at", F.current_timestamp())
-    return collect_stream(feed, args.topic, args.checkpoint, trigger=args.interval)
+def collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forward accepted lines of the feed's files to the topic folder."""
+    if args.parquet:
+        feed = stream_folder(spark, args.feed, FEED_SCHEMA)
+    else:
+        feed = read_post_feed(spark, args.feed, streaming=True)
+    report_batches(collect_stream(feed, args.topic, args.checkpoint, trigger=args.interval))
 
 
-def index(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index the topic, a folder or one of a broker, into the document store."""
     if args.bootstrap_servers:
         messages = read_topic(spark, args.topic, args.bootstrap_servers, starting=args.starting)
     else:
         messages = read_topic(spark, args.topic, folder=args.topic)
-    return index_geo_stream(messages, DocumentStore(args.store).create(spark), args.checkpoint, trigger=args.interval)
+    index_geo_stream(messages, DocumentStore(args.store).create(spark), args.checkpoint, trigger=args.interval).awaitTermination()
 
 
 STREAMS = {"collect": collect, "index": index}
@@ -78,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     collector = sub.add_parser("collect", help="forward accepted feed lines to the topic")
     collector.add_argument("feed", help="folder where files of feed lines land")
+    collector.add_argument("--parquet", action="store_true", help="the files are Parquet with columns value and received_at, not text")
     collector.add_argument("--topic", required=True, help="folder of the topic")
     indexer = sub.add_parser("index", help="index the topic into the document store")
     indexer.add_argument("topic", help="folder of the topic, or its name at the broker")
@@ -94,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in STREAMS:
         spark = SparkSession.builder.appName(f"geopulse-{args.command}").getOrCreate()
         use_utc(spark)
-        STREAMS[args.command](spark, args).awaitTermination()
+        STREAMS[args.command](spark, args)
         return 0
 
     available = jobs()

@@ -207,14 +207,14 @@ def rejects(checked: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order``.
+def latest_per_key(df: DataFrame, key: str = "id", *order: str) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``order`` (``seq`` if not given).
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so each map task forwards at most one row per key; a key with
     very many versions never gathers them all in one task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    w = Window.partitionBy(key).orderBy(*(F.col(c).desc() for c in order or ("seq",)))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

@@ -16,7 +16,7 @@ from geopulse.operators.topic import replay_start_offsets, replayed_messages
 from geopulse.session import new_work_folder, use_utc
 from geopulse.sources.sinks import publish_topic, read_json_lines, write_json_lines
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import BASIC_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, stream_folder, stream_table
+from geopulse.sources.tables import BASIC_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA, TOPIC_SCHEMA, read_table, read_topic, stream_folder, stream_table
 from geopulse.streaming import live
 from geopulse.streaming.collect import collect_stream
 from geopulse.streaming.indexing import index_basic_stream, index_geo_stream, replay_stream
@@ -38,6 +38,23 @@ def collect_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(topic_schema).parquet(f"{work}/topic").select("value", "received_at")
 
 
+def feed_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole path from the raw feed to the document store; return its documents.
+
+    The collector forwards the landed feed to a topic, and the indexer reads that
+    topic as a second stream. Each job has its own checkpoint and can stop and start
+    without the other. Of the versions of a post the one received last stands.
+    """
+    use_utc(spark)
+    work = new_work_folder(spark, "feed-to-store")
+    feed = stream_table(spark, tables_dir, "feed_lines", FEED_SCHEMA)
+    _run_to_end(collect_stream(feed, f"{work}/topic", f"{work}/checkpoints/collect"))
+    store = DocumentStore(f"{work}/store").create(spark)
+    messages = read_topic(spark, "posts", folder=f"{work}/topic")
+    _run_to_end(index_geo_stream(messages, store, f"{work}/checkpoints/index", trigger=None))
+    return store.current(spark)
+
+
 def _topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     return stream_table(spark, tables_dir, "topic_messages", TOPIC_SCHEMA, max_files)
 

@@ -30,7 +30,9 @@ from geopulse.sources.tables import DOCUMENT_SCHEMA
 
 # Wide enough for a broker's time, partition and offset in one number.
 ORDER = T.DecimalType(38, 0)
-VERSION_SCHEMA = T.StructType([T.StructField("seq", ORDER), T.StructField("is_base", T.BooleanType()), *DOCUMENT_SCHEMA.fields])
+VERSION_SCHEMA = T.StructType(
+    [T.StructField("seq", ORDER), T.StructField("line", T.StringType()), T.StructField("is_base", T.BooleanType()), *DOCUMENT_SCHEMA.fields]
+)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("seq", ORDER),
@@ -67,6 +69,18 @@ def arrival_order(messages: DataFrame) -> Column:
     return F.coalesce(known, F.lit(BASE_ORDER + 1).cast(ORDER))
 
 
+def line_order(messages: DataFrame) -> Column:
+    """The payload of messages that share their arrival order with others, else null.
+
+    Only a folder of messages that nobody numbered needs it: there ``seq`` is a
+    column without values. Of two such messages of one moment the one that is greater
+    by code point counts as the later, so no order of reading changes the outcome.
+    """
+    if "seq" not in messages.columns:
+        return F.lit(None).cast("string")
+    return F.when(F.col("seq").isNull(), F.col("value").cast("string"))
+
+
 def writer_name(checkpoint: str) -> str:
     """A stable name for the stream that owns ``checkpoint``."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
@@ -97,7 +111,7 @@ class DocumentStore:
         mode = "ignore" if base is None else "errorifexists"
         if base is None:
             base = spark.createDataFrame([], DOCUMENT_SCHEMA)
-        base_rows = base.select(F.lit(BASE_ORDER).cast(ORDER).alias("seq"), F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
+        base_rows = base.select(F.lit(BASE_ORDER).cast(ORDER).alias("seq"), F.lit(None).cast("string").alias("line"), F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
         base_rows.write.mode(mode).parquet(f"{self.documents_root}/base")
         spark.createDataFrame([], REJECT_SCHEMA).write.mode(mode).parquet(f"{self.rejects_root}/base")
         spark.createDataFrame([], COUNT_SCHEMA).write.mode(mode).parquet(f"{self.counts_root}/base")
@@ -122,7 +136,7 @@ class DocumentStore:
         """
         new = DocumentStore(new_root)
         # Rows keep their arrival order: an older message that comes later changes nothing.
-        current = self._resolved(spark).select("seq", F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
+        current = self._resolved(spark).select("seq", "line", F.lit(True).alias("is_base"), *DOCUMENT_COLUMNS)
         day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
         (
             current.withColumn("day", day)
@@ -160,9 +174,11 @@ class DocumentStore:
         """
         every = self.versions(spark)
         base = every.filter("is_base").drop("is_base")
-        newest = latest_per_key(every.filter("NOT is_base"), "id", "seq").drop("is_base")
-        stored = base.select("id", F.col("seq").alias("_stored"))
-        newest = newest.join(newest.select("id", "seq").join(stored, "id").filter("_stored > seq").select("id"), "id", "left_anti")
+        newest = latest_per_key(every.filter("NOT is_base"), "id", "seq", "line").drop("is_base")
+        arrived = F.struct("seq", "line")
+        stored = base.select("id", arrived.alias("_stored"))
+        older = newest.select("id", arrived.alias("_arrived")).join(stored, "id").filter("_stored > _arrived")
+        newest = newest.join(older.select("id"), "id", "left_anti")
         kept = base.join(newest.select("id"), "id", "left_anti")
         # The versions are read from files, so using them twice re-reads
         # them rather than recomputing anything.

@@ -8,6 +8,7 @@ files landed under the same name are picked up as later micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
@@ -132,10 +133,13 @@ def stream_folder(
 
 
 def read_post_feed(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Feed lines landed as JSON-lines text files: one row per line, ``value STRING``."""
-    if streaming:
-        return spark.readStream.text(path)
-    return spark.read.text(path)
+    """Feed lines landed as JSON-lines text files: one row per line, ``value, received_at``.
+
+    A line was received when its file was finished. Unlike the time of reading, this
+    stays the same when a job is restarted or its batches are cut elsewhere.
+    """
+    lines = (spark.readStream if streaming else spark.read).text(path)
+    return lines.select("value", F.col("_metadata.file_modification_time").alias("received_at"))
 
 
 def read_topic(

@@ -1,4 +1,10 @@
-"""The collector: forward accepted feed lines to the message topic."""
+"""The collector: forward accepted feed lines to the message topic.
+
+The topic has a broker's columns, so the indexer reads it like a broker's. A
+folder has no broker to number its messages, though: ``offset`` is the microsecond
+at which a line was received. Lines of one microsecond share it, and the indexer
+orders them by their text, whatever batch they came in.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +19,22 @@ from geopulse.operators.feed import accept_lines, to_topic_payload
 from geopulse.sources.sinks import publish_topic
 
 
-def collect_messages(feed: DataFrame, tags: Sequence[str] = TRACKED_TAGS, languages: Sequence[str] = ("en",)) -> DataFrame:
-    """Accepted feed lines as topic messages; the same code for a stream or a backfill.
+# Names under which a micro-batch reports its counts.
+RECEIVED, FORWARDED = "received", "forwarded"
 
-    A file-backed topic has no broker to number its messages, so they carry the
-    broker's columns: the time received, one partition, and as offset a hash of
-    the payload, which orders lines of one moment the same way on every run.
-    """
-    messages = to_topic_payload(accept_lines(feed, tags, languages))
-    return messages.withColumns(
-        {"timestamp": F.col("received_at"), "partition": F.lit(0), "offset": F.pmod(F.xxhash64("value"), F.lit(10**15))}
+
+def collect_messages(
+    feed: DataFrame, tags: Sequence[str] = TRACKED_TAGS, languages: Sequence[str] = ("en",), topic: str = "posts"
+) -> DataFrame:
+    """Accepted feed lines as messages of ``topic``; the same code for a stream or a backfill."""
+    return to_topic_payload(accept_lines(feed, tags, languages)).withColumns(
+        {
+            "key": F.lit(None).cast("binary"),
+            "topic": F.lit(topic),
+            "partition": F.lit(0),
+            "offset": F.unix_micros("received_at"),
+            "timestamp": F.col("received_at"),
+        }
     )
 
 
@@ -41,4 +53,18 @@ def collect_stream(
     repeats lines.
     """
     trig = {"availableNow": True} if trigger is None else {"processingTime": trigger}
-    return publish_topic(collect_messages(feed, tags, languages), topic_folder, checkpoint, trig)
+    count = F.count(F.lit(1)).alias("n")
+    accepted = collect_messages(feed.observe(RECEIVED, count), tags, languages).observe(FORWARDED, count)
+    return publish_topic(accepted, topic_folder, checkpoint, trig)
+
+
+def report_batches(query: StreamingQuery, every: float = 5) -> None:
+    """Print the collector's lines and messages of each micro-batch until it ends."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(every)
+        for progress in query.recentProgress:
+            counts = progress["observedMetrics"]
+            if progress["batchId"] > reported and progress["numInputRows"]:
+                reported = progress["batchId"]
+                print(f"batch {reported}: {counts[RECEIVED]['n']} lines, {counts[FORWARDED]['n']} forwarded", flush=True)

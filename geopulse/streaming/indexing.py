@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.config import DOCUMENT_COLUMNS, INDEX_TRIGGER
 from geopulse.operators.ingest import basic_documents, check_messages, rejects, valid_documents
-from geopulse.sources.store import DocumentStore, arrival_order, writer_name
+from geopulse.sources.store import DocumentStore, arrival_order, line_order, writer_name
 from geopulse.sources.tables import spread
 
 Reporter = Callable[[int, int, int, int], None]
@@ -42,8 +42,8 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
         # Cache only what the batch writes: the payload for rejects, the
         # document columns and the reason. A batch narrower than the
         # cluster is spread first, so parsing uses every core.
-        ordered = spread(batch).withColumn("seq", arrival_order(batch))
-        checked = check_messages(ordered).select("seq", "value", *DOCUMENT_COLUMNS, "error").persist()
+        ordered = spread(batch).withColumns({"line": line_order(batch), "seq": arrival_order(batch)})
+        checked = check_messages(ordered).select("seq", "line", "value", *DOCUMENT_COLUMNS, "error").persist()
         try:
             counts = checked.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
@@ -53,7 +53,7 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
             )
             if not counted:
                 counts = counts.limit(0)
-            store.write_batch(writer, batch_id, valid_documents(checked, keep=("seq",)), rejects(checked), counts)
+            store.write_batch(writer, batch_id, valid_documents(checked, keep=("seq", "line")), rejects(checked), counts)
             if report is not None:
                 row = batch.sparkSession.read.parquet(store.batch_path(writer, batch_id)).first()
                 if row is not None:

@@ -43,7 +43,7 @@ def parse_time(s):
         local = dt.datetime(int(y), MONTHS.index(mon.lower()) + 1, int(d), int(hh), int(mi), int(ss), tzinfo=dt.timezone.utc)
     except ValueError:
         return None
-    if int(om) >= 60 or int(oh) > 18:
+    if int(om) >= 60:
         return None
     off = (int(oh) * 3600 + int(om) * 60) * (-1 if sign == "-" else 1)
     return local - dt.timedelta(seconds=off)
