@@ -101,44 +101,6 @@ def point_in_ring(x: Column, y: Column, ring: Column) -> Column:
     return F.when(n < 1, F.lit(False)).otherwise(F.exists(idx, on_edge) | (F.pmod(crossings, F.lit(2)) == 1))
 
 
-def point_in_polygon_literal(x: Column, y: Column, vertices: list[tuple[float, float]]) -> Column:
-    """The same test for a polygon known when the plan is built.
-
-    The vertices become constants, so the test compiles into plain
-    arithmetic inside whole-stage code generation.
-    """
-    pts = list(vertices)
-    n = len(pts)
-    if n == 0:
-        return F.lit(False)
-    edge_tests = []
-    crossing_terms = []
-    for i in range(n):
-        xi, yi = pts[i]
-        xj, yj = pts[(i + 1) % n]
-        cross = F.lit(xj - xi) * (y - F.lit(yi)) - F.lit(yj - yi) * (x - F.lit(xi))
-        edge_tests.append(
-            (cross == 0)
-            & x.between(min(xi, xj), max(xi, xj))
-            & y.between(min(yi, yj), max(yi, yj))
-        )
-        if yi != yj:
-            straddles = (F.lit(yi) > y) != (F.lit(yj) > y)
-            hit = straddles & (x < F.lit(xj - xi) * (y - F.lit(yi)) / F.lit(yj - yi) + F.lit(xi))
-            crossing_terms.append(F.when(hit, F.lit(1)).otherwise(F.lit(0)))
-    on_edge = edge_tests[0]
-    for t in edge_tests[1:]:
-        on_edge = on_edge | t
-    if crossing_terms:
-        total = crossing_terms[0]
-        for t in crossing_terms[1:]:
-            total = total + t
-        inside = F.pmod(total, F.lit(2)) == 1
-    else:
-        inside = F.lit(False)
-    return on_edge | inside
-
-
 def box_of_ring(ring: Column) -> tuple[Column, Column, Column, Column]:
     """(west, south, east, north) of a ring of ``[lon, lat]`` arrays."""
     lons = F.transform(ring, lambda c: F.get(c, 0))

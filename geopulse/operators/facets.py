@@ -190,3 +190,19 @@ def tag_daily_counts(df: DataFrame, tags: Sequence[str] = TRACKED_TAGS) -> DataF
         F.explode(F.array_distinct(F.filter(hashtags(F.col("text")), lambda t: t.isin(wanted)))).alias("tag"),
     )
     return found.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
+def hashtag_pairs(docs: DataFrame) -> DataFrame:
+    """``tag_a, tag_b, n, n_a, n_b, jaccard``: hashtags that documents use together, and how closely.
+
+    A tag counts once per document, in any case of letters. ``n_a`` and ``n_b`` count
+    the documents with each tag, alone or not.
+    """
+    tagged = docs.select(F.array_sort(F.array_distinct(hashtags(F.col("text")))).alias("tags"))
+    single = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    first = tagged.select("tags", F.posexplode("tags").alias("i", "tag_a"))
+    pairs = first.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        counts = counts.join(single.select(F.col("tag").alias(f"tag_{side}"), F.col("n").alias(f"n_{side}")), f"tag_{side}")
+    return counts.select("tag_a", "tag_b", "n", "n_a", "n_b", (F.col("n") / (F.col("n_a") + F.col("n_b") - F.col("n"))).alias("jaccard"))

@@ -5,7 +5,8 @@ best k rows and only those meet in the final step. ``with_position`` numbers
 every row of an unbounded result: rows are range-partitioned on the order,
 numbered inside their partition and written once; the sizes of the partitions
 before them, read from the same table, shift the numbers. The only data
-gathered in one place is one count per partition.
+gathered in one place is one count per partition. ``with_previous`` gives every row
+the one before it in the same way: what crosses partitions is one row of each.
 """
 
 from __future__ import annotations
@@ -68,6 +69,26 @@ def with_position(
     return numbered.withColumn(name, pos if as_long else pos.cast("int")).drop("_part", "_mid", "_offset")
 
 
+def with_previous(df: DataFrame, order: Sequence[str], values: Sequence[str], name: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Every row of ``df`` with ``values`` of the row before it in a total ``order``, as a struct.
+
+    The struct is null for the first row. A key that leads the order may hold any
+    share of the rows: its rows are cut over several partitions like all others.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows and seams must come from one cut of the order, so it is written.
+    folder = f"{new_work_folder(spark, 'neighbours')}/rows"
+    df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    row = F.struct(*values)
+    last = rows.groupBy("_part").agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    # One row per partition, however many rows the table has.
+    seams = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    within = F.lag(row).over(Window.partitionBy("_part").orderBy(*order))
+    return rows.withColumn(name, within).join(F.broadcast(seams), "_part").withColumn(name, F.coalesce(name, "_before")).drop("_part", "_before")
+
+
 def ranked_counts(
     counts: DataFrame,
     value: str,

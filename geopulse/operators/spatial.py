@@ -9,13 +9,14 @@ fixed; Spark broadcasts it when its measured size allows, else it shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.geometry import (
     cap_box,
     haversine_km,
-    point_in_polygon_literal,
     point_in_ring,
     spherical_box_area_km2,
 )
@@ -152,3 +153,28 @@ def area_daily_counts(docs: DataFrame, areas: DataFrame) -> DataFrame:
     inside = documents_in_areas(docs, areas)
     counts = inside.groupBy("area_id", utc_date(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
     return counts.join(areas.select("area_id", "name"), "area_id").select("area_id", "name", "day", "n")
+
+
+def map_tile_counts(docs: DataFrame, zooms: range = range(13)) -> DataFrame:
+    """``zoom, x, y, n``: documents per web Mercator tile at every zoom level; empty tiles don't appear.
+
+    Documents are counted once, at the deepest level. A tile of a higher level
+    holds whole tiles of the deepest, so its count is a sum over theirs. Points off
+    the globe are left out; those beyond the edge of the map go to its last tiles.
+    """
+    deepest = max(zooms)
+    tiles = float(2**deepest)
+    lat = F.radians("latitude")
+    across = (F.col("longitude") + 180) / 360
+    # At the south pole the logarithm has no value: the last tile.
+    down = F.coalesce((1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2, F.lit(1.0))
+
+    def tile(share: Column) -> Column:
+        return F.greatest(F.least(F.floor(tiles * share), F.lit(2**deepest - 1)), F.lit(0)).cast("int")
+
+    on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    counts = docs.filter(on_globe).groupBy(tile(across).alias("x"), tile(down).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    levels = counts.select(F.explode(F.array(*(F.lit(z) for z in zooms))).alias("zoom"), "x", "y", "n")
+    width = F.lit(deepest) - F.col("zoom")
+    shifted = [F.call_function("shiftright", F.col(c), width).alias(c) for c in ("x", "y")]
+    return levels.groupBy("zoom", *shifted).agg(F.sum("n").alias("n"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geopulse.config import COMPARED_COLUMNS, DOCUMENT_COLUMNS
 from geopulse.functions.timeparse import utc_date
-from geopulse.operators.ingest import check_messages, latest_per_key, valid_documents
+from geopulse.operators.ingest import check_messages, computed_once, latest_per_key, one_object, the_object, valid_documents
 
 # Arrival order given to rows of an existing store: before any message.
 BASE_ORDER = -(2**63)
@@ -46,6 +47,32 @@ def merge_documents(base: DataFrame, messages: DataFrame) -> DataFrame:
     return upsert(base, newest_versions(valid_documents(check_messages(messages), keep=("seq",))))
 
 
+_NOTICE = T.StructType(
+    [T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id_str", T.VariantType())]))]))]
+)
+
+
+def deleted_ids(messages: DataFrame) -> DataFrame:
+    """``id``: the posts that delete notices among ``messages`` name, each once.
+
+    A notice is a UTF-8 JSON object with a string at ``delete.status.id_str``.
+    """
+    value = F.col("value").cast("string")
+    # Few messages are notices; only those that can hold the key, as it is or escaped, are parsed.
+    possible = messages.filter(F.is_valid_utf8(value) & (F.contains(value, F.lit("delete")) | F.contains(value, F.lit("\\u")))).select(value.alias("value"))
+    named = computed_once(possible, the_object(one_object(F.col("value"), _NOTICE))["delete"]["status"]["id_str"], "_named")
+    return named.filter(F.schema_of_variant("_named") == "STRING").select(F.variant_get("_named", "$", "string").alias("id")).distinct()
+
+
+def remove_deleted(docs: DataFrame, messages: DataFrame) -> DataFrame:
+    """``docs`` without the posts that any delete notice names.
+
+    A notice holds for good: it also removes a post that arrived, or arrived again,
+    after it. Removing twice is the same as once.
+    """
+    return docs.join(deleted_ids(messages), "id", "left_anti")
+
+
 def with_day(docs: DataFrame) -> DataFrame:
     """Add ``day``, the UTC date of ``created_at``: the store's partition column."""
     return docs.withColumn("day", utc_date(F.col("created_at")))

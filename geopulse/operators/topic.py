@@ -72,6 +72,18 @@ def reject_reasons_daily(messages: DataFrame) -> DataFrame:
     )
 
 
+def reject_samples(messages: DataFrame) -> DataFrame:
+    """``day, error, value, n, first_seq``: every distinct invalid payload per UTC arrival day and reason.
+
+    Payloads are the same if their bytes are; a null one is not an empty one.
+    """
+    rejected = check_messages(messages).filter(F.col("error").isNotNull())
+    groups = rejected.groupBy(utc_date(F.col("timestamp")).alias("day"), "error", F.col("value").alias("payload")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq")
+    )
+    return groups.select("day", "error", payload_text(F.col("payload")).alias("value"), "n", "first_seq")
+
+
 _ID_ONLY = T.StructType([T.StructField("id_str", T.StringType())])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.config import DEFAULT_NOW, TRACKED_TAGS
-from geopulse.operators import dashboard, facets, filters, histograms, ordering
+from geopulse.operators import changes, dashboard, facets, filters, histograms, ordering, spatial
 from geopulse.session import use_utc
 from geopulse.sources.tables import read_table
 
@@ -229,6 +229,21 @@ def tracked_tag_counts(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ta
     return facets.tracked_tag_counts(_in_range(spark, tables_dir, now), tags)
 
 
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used together, over the whole store, to find new tags to track."""
+    return facets.hashtag_pairs(_docs(spark, tables_dir))
+
+
+def country_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors' moves from country to country between consecutive posts."""
+    return changes.country_moves(_docs(spark, tables_dir))
+
+
+def map_tile_counts(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, zooms: range = range(13)) -> DataFrame:
+    """Heat map: documents in the range per web map tile at every zoom level."""
+    return spatial.map_tile_counts(_in_range(spark, tables_dir, now), zooms)
+
+
 def tag_daily_counts(spark: SparkSession, tables_dir: str, tags: Sequence[str] = TRACKED_TAGS) -> DataFrame:
     """Documents per UTC day and tracked hashtag, over the whole store."""
     return facets.tag_daily_counts(_docs(spark, tables_dir), tags)

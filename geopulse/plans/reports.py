@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.config import DEFAULT_NOW
-from geopulse.operators import feed, filters, histograms, saved, spatial, topic
+from geopulse.operators import changes, feed, filters, histograms, saved, spatial, topic
 from geopulse.operators.facets import multivalued_facet as _multivalued_facet
 from geopulse.operators.ordering import sort_documents as _sort_documents
 from geopulse.session import use_utc
-from geopulse.sources.tables import read_table
+from geopulse.sources.tables import read_table, table_path
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,6 +52,11 @@ def reject_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.reject_reasons_daily(_read(spark, tables_dir, "topic_messages"))
 
 
+def reject_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What broke: every distinct rejected payload per arrival day and reason."""
+    return topic.reject_samples(_read(spark, tables_dir, "topic_messages"))
+
+
 def duplicate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids carried by more than one message."""
     return topic.duplicate_versions(_read(spark, tables_dir, "topic_messages"))
@@ -117,6 +122,12 @@ def feed_resend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_resend_counts(_read(spark, tables_dir, "feed_lines"))
 
 
+def feed_outages(spark: SparkSession, tables_dir: str, silence: dt.timedelta = dt.timedelta(seconds=90)) -> DataFrame:
+    """Periods without any line from the feed, to know what to backfill."""
+    use_utc(spark)
+    return changes.feed_outages(spark.read.parquet(table_path(tables_dir, "feed_lines")), silence)
+
+
 # Saved queries ---------------------------------------------------------------
 
 
@@ -152,6 +163,14 @@ def saved_query_counts(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     )
 
 
+# Places ------------------------------------------------------------------------
+
+
+def place_box_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a place's bounding box, and how far its centre moved."""
+    return changes.place_box_drift(_read(spark, tables_dir, "place_versions"))
+
+
 # Map areas -------------------------------------------------------------------
 
 

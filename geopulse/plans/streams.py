@@ -121,6 +121,21 @@ def merge_topic_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/store/version=1")
 
 
+def remove_deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the topic into the store, then remove every post that a delete notice names.
+
+    The merged store is version 1, the cleaned one version 2. The notices are read
+    from the same table of parsed messages as the documents.
+    """
+    use_utc(spark)
+    work = new_work_folder(spark, "deletions")
+    base, newest, checked = _merged(spark, tables_dir, work)
+    store_ops.upsert(base, newest).write.parquet(f"{work}/store/version=1")
+    merged = spark.read.parquet(f"{work}/store/version=1")
+    store_ops.remove_deleted(merged, checked).write.parquet(f"{work}/store/version=2")
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{work}/store/version=2")
+
+
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge, then rewrite one row per id into a new folder partitioned by day."""
     use_utc(spark)
