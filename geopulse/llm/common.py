@@ -50,7 +50,8 @@ def sample_texts(
 
     The rows are those with the smallest hash of their key, so a rerun takes
     the same ones. Only keys are ranked; the chosen keys are then joined to
-    the texts. ``chars`` bounds what is taken of one text. Rows with a null
+    the texts. With ``chars`` a passage of at most so many characters is taken of a text,
+    from a place that the hash of its key decides. Rows with a null
     key, text or stratum are never taken.
     """
     usable = docs.filter(F.col(text).isNotNull() & F.col(stratum).isNotNull() & F.col(key).isNotNull())
@@ -62,7 +63,10 @@ def sample_texts(
     leading = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("_value", "_group").orderBy(*order))).filter(F.col("_rank") <= rows)
     final = F.row_number().over(Window.partitionBy("_value").orderBy(*order))
     chosen = leading.select("_value", "_key").withColumn("_rank", final).filter(F.col("_rank") <= rows).drop("_rank")
-    taken = F.col(text) if chars is None else F.substring(text, 1, chars)
+    taken = F.col(text)
+    if chars is not None:
+        places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+        taken = F.substring(taken, (F.pmod(F.xxhash64(F.lit("passage"), F.col(key)), places) + 1).cast("int"), F.lit(chars))
     texts = usable.select(F.col(stratum).alias("_value"), F.col(key).alias("_key"), taken.alias("_text"))
     # ``rows`` keys per stratum: small whatever the size of the corpus.
     found = texts.join(F.broadcast(chosen), ["_value", "_key"]).groupBy("_value", "_key").agg(F.min("_text").alias("_text"))

@@ -11,13 +11,13 @@ several, and is rejected.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ OUTLIERS = 0.02
 TUNING = 5
 RESULT = "lang string, score double, accepted boolean"
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 QUICK = zstandard.ZstdCompressionParameters(
     window_log=15,
     hash_log=13,
@@ -85,8 +85,8 @@ def frequent_words(samples: list[str], size: int = WORD_BYTES) -> bytes:
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", texts: int = SAMPLE_TEXTS) -> Languages:
     """Learn every language of the labelled ``docs``.
 
-    The dictionaries come from the lower-cased start of at most ``texts`` sampled
-    texts a language. Rows without text or language teach nothing; without
+    The dictionaries come from one lower-cased passage each of at most ``texts``
+    sampled texts a language. The text's key decides where in the text it lies. Rows without text or language teach nothing; without
     labelled rows there are no dictionaries.
     """
     found: dict[str, list[str]] = {}
