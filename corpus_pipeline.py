@@ -18,7 +18,7 @@ from geopulse.llm.common import documents, written
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, an unknown language, or several at once."""
     languages = language.learn_languages(docs)
-    return docs.withColumn("_found", language.identify(F.col("text"), languages)).filter("_found.accepted").select(docs.columns)
+    return docs.filter(language.identify(F.col("text"), languages)["accepted"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document; ``exact`` tells whether decoding gives its text back."""
     ranks = bpe.read_ranks(spark, jobs.ranks_path())
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.withColumn("exact", bpe.decode(F.col("token_ids"), ranks) == text).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "exact"
-    )
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks, exact="exact")
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "exact")
 
 
 STAGES = [

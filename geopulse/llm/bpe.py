@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -85,6 +86,23 @@ def _encoded(text: Column, ranks: dict[bytes, int], pattern: str) -> Column:
     return run(text)
 
 
+def _round_trip(text: Column, ranks: dict[bytes, int], pattern: str) -> Column:
+    """``ids`` of each text, and ``exact``: whether they decode to its bytes. One visit to Python does both."""
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(ranks, pattern)
+        for batch in batches:
+            texts = [t or "" for t in batch.to_pylist()]
+            ids = [encoder.encode(t) for t in texts]
+            exact = [encoder.coder.decode_bytes(i.tolist()) == t.encode() for i, t in zip(ids, texts, strict=True)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return run(text)
+
+
 def _seams(text: Column, ranks: dict[bytes, int], pattern: str) -> Column:
     """Boundaries in a chunk's first ``OVERLAP`` characters, and in those it shares with the next chunk."""
 
@@ -103,9 +121,10 @@ def _seams(text: Column, ranks: dict[bytes, int], pattern: str) -> Column:
     return run(text)
 
 
-def _encode_long(long: DataFrame, ranks: dict[bytes, int], text: str, out: str, pattern: str) -> DataFrame:
-    rows = written(long.withColumn("_row", F.monotonically_increasing_id()), "long-texts")
-    bodies = rows.select("_row", F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), 0).alias("_bodies"))
+def _encode_long(long: DataFrame, ranks: dict[bytes, int], text: str, out: str, pattern: str, exact: str | None) -> DataFrame:
+    # A document travels as one column, so its columns may have any names.
+    rows = written(long.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "long-texts")
+    bodies = rows.select("_row", F.regexp_extract_all(F.col("_doc")[text], F.lit(f"(?s).{{1,{CHUNK}}}"), 0).alias("_bodies"))
     chunks = bodies.select(
         "_row",
         F.posexplode(
@@ -126,22 +145,35 @@ def _encode_long(long: DataFrame, ranks: dict[bytes, int], text: str, out: str,
         F.concat(F.substring(F.col("body"), F.coalesce("_cut", F.lit(0)) + 1, F.lit(CHUNK)), F.coalesce(following, F.lit(""))).alias("_text"),
     )
     joined = pieces.groupBy("_row", "_piece").agg(F.array_sort(F.collect_list(F.struct("_chunk", "_text"))).alias("_parts"))
-    encoded = joined.select("_row", "_piece", _encoded(F.array_join("_parts._text", ""), ranks, pattern).alias("_ids"))
-    whole = encoded.groupBy("_row").agg(F.flatten(F.array_sort(F.collect_list(F.struct("_piece", "_ids")))["_ids"]).alias(out))
-    return rows.drop(out).join(whole, "_row").drop("_row")
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
+    content = F.array_join("_parts._text", "")
+    if exact:
+        encoded = joined.select("_row", "_piece", _round_trip(content, ranks, pattern).alias("_found")).select("_row", "_piece", "_found.*")
+    else:
+        encoded = joined.select("_row", "_piece", _encoded(content, ranks, pattern).alias("ids"), F.lit(True).alias("exact"))
+    whole = encoded.groupBy("_row").agg(F.flatten(F.array_sort(F.collect_list(F.struct("_piece", "ids")))["ids"]).alias("_ids"), F.every("exact").alias("_exact"))
+    added = [F.col("_ids").alias(out)] + ([F.col("_exact").alias(exact)] if exact else [])
+    return rows.join(whole, "_row").select(*(F.col("_doc")[c].alias(c) for c in long.columns), *added)
+
+
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids", pattern: str = PATTERN, exact: str | None = None
+) -> DataFrame:
     """``docs`` with the token ids of each whole text in ``out``, as an array of ints.
 
     Null and empty texts give an empty array. Strings of special tokens are
-    ordinary text. A column that is already called ``out`` is replaced.
+    ordinary text. A column that is already called ``out`` is replaced, and so is
+    ``exact``, if that is given: it tells whether the ids decode to the text's bytes.
     """
     small_batches(docs.sparkSession)
-    docs = docs.drop(out)
+    docs = docs.drop(*filter(None, (out, exact)))
     is_long = F.coalesce(F.length(text) > CHUNK, F.lit(False))
-    short = docs.filter(~is_long).withColumn(out, _encoded(F.col(text), ranks, pattern))
-    return short.unionByName(_encode_long(docs.filter(is_long), ranks, text, out, pattern))
+    short = docs.filter(~is_long)
+    if exact:
+        found = short.select(F.struct("*").alias("_doc"), _round_trip(F.col(text), ranks, pattern).alias("_found"))
+        short = found.select(*(F.col("_doc")[c].alias(c) for c in docs.columns), F.col("_found.ids").alias(out), F.col("_found.exact").alias(exact))
+    else:
+        short = short.withColumn(out, _encoded(F.col(text), ranks, pattern))
+    return short.unionByName(_encode_long(docs.filter(is_long), ranks, text, out, pattern, exact))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

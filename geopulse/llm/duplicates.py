@@ -109,5 +109,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that ``duplicate_groups`` does not keep."""
     gone = duplicate_groups(docs, key, text).filter(~F.col("kept")).select(F.col(key).alias("_key"), F.col("text_sha256").alias("_sha"))
-    same = (docs[key] == F.col("_key")) & (F.sha2(F.coalesce(docs[text], F.lit("")), 256) == F.col("_sha"))
-    return docs.join(gone, same, "left_anti")
+    # A document travels as one column, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(key).alias("_own"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("_digest"))
+    left = rows.join(gone, F.col("_own").eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_sha")), "left_anti")
+    return left.select(*(F.col("_doc")[c].alias(c) for c in docs.columns))
