@@ -86,7 +86,8 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     digests = written(
         docs.select(F.col(key), fingerprint(F.col(text)).alias("_print"), F.sha2(whole, 256).alias("text_sha256")), "digests"
     )
-    suspects = repeated_fingerprints(digests, "_print", digests.count())
+    # Written, so that Spark knows their size: few suspects reach the texts by broadcast, and no text is shuffled for them.
+    suspects = written(repeated_fingerprints(digests, "_print", digests.count()), "suspects")
     # Only texts with a suspect fingerprint are grouped by their bytes. Copies
     # inside one task become one row before the shuffle.
     groups = (
@@ -108,7 +109,8 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that ``duplicate_groups`` does not keep."""
-    gone = duplicate_groups(docs, key, text).filter(~F.col("kept")).select(F.col(key).alias("_key"), F.col("text_sha256").alias("_sha"))
+    copies = duplicate_groups(docs, key, text).filter(~F.col("kept"))
+    gone = written(copies.select(F.col(key).alias("_key"), F.col("text_sha256").alias("_sha")), "copies")
     # A document travels as one column, so its columns may have any names.
     rows = docs.select(F.struct("*").alias("_doc"), F.col(key).alias("_own"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("_digest"))
     left = rows.join(gone, F.col("_own").eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_sha")), "left_anti")

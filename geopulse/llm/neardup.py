@@ -174,5 +174,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of every near-duplicate group, the one with the smallest key."""
-    gone = near_duplicates(docs, key, text).filter(~F.col("kept")).select(key).distinct()
+    # Written, so that Spark knows its size and shuffles the texts only if it must.
+    gone = written(near_duplicates(docs, key, text).filter(~F.col("kept")).select(key).distinct(), "near-copies")
     return docs.join(gone, key, "left_anti").select(docs.columns)
