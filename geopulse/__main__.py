@@ -5,8 +5,9 @@
     python -m geopulse run merge_topic_into_store /data/landing --out /data/store/v2
     python -m geopulse collect /data/feed --topic /data/topic --checkpoint /data/checkpoints/collect
     python -m geopulse index /data/topic --store /data/store --checkpoint /data/checkpoints/index
+    python -m geopulse panels /data/topic --panels /data/panels --now 2024-04-08T09:40:47Z --checkpoint /data/checkpoints/panels
 
-``collect`` and ``index`` run until they are stopped, or with ``--once`` until
+``collect``, ``index`` and ``panels`` run until they are stopped, or with ``--once`` until
 all that has landed is done; the same command carries on from the checkpoint.
 ``run`` writes the job's result as Parquet to ``--out`` (a new folder), or
 prints ``--show`` rows. Spark settings come from ``spark-submit`` or the
@@ -21,11 +22,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from geopulse.config import INDEX_TRIGGER
+from geopulse.config import INDEX_TRIGGER, TOTAL_REFRESH
 from geopulse.plans import panels, reports, streams
 from geopulse.session import use_utc
 from geopulse.sources.store import DocumentStore
-from geopulse.sources.tables import FEED_SCHEMA, read_post_feed, read_topic, stream_folder
+from geopulse.sources.tables import DOCUMENT_SCHEMA, FEED_SCHEMA, read_post_feed, read_topic, stream_folder
+from geopulse.streaming import live
 from geopulse.streaming.collect import collect_stream, report_batches
 from geopulse.streaming.indexing import index_geo_stream
 
@@ -64,7 +66,22 @@ def index(spark: SparkSession, args: argparse.Namespace) -> None:
     index_geo_stream(messages, DocumentStore(args.store).create(spark), args.checkpoint, trigger=args.interval).awaitTermination()
 
 
-STREAMS = {"collect": collect, "index": index}
+def panels_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the dashboard's total and histogram current while the topic grows."""
+    counts = f"{args.panels}/counts"
+    stored = stream_folder(spark, args.documents, DOCUMENT_SCHEMA) if args.documents else None
+    once = args.interval is None
+    counting = live.live_panels_stream(
+        read_topic(spark, args.topic, folder=args.topic), stored, counts, f"{args.checkpoint}/counts", None if once else TOTAL_REFRESH
+    )
+    if once:
+        counting.awaitTermination()
+    every = (None, None) if once else (TOTAL_REFRESH, live.HISTOGRAM_REFRESH)
+    for query in live.panel_refresh_streams(spark, counts, f"{args.panels}/refreshed", f"{args.checkpoint}/refresh", args.now, *every):
+        query.awaitTermination()
+
+
+STREAMS = {"collect": collect, "index": index, "panels": panels_live}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -86,7 +103,12 @@ def main(argv: list[str] | None = None) -> int:
     indexer.add_argument("--bootstrap-servers", help="read the topic from this Kafka broker")
     indexer.add_argument("--starting", default="latest", help="where a new stream starts at the broker")
     indexer.add_argument("--store", required=True, help="folder of the document store")
-    for stream in (collector, indexer):
+    panel = sub.add_parser("panels", help="keep the dashboard's total and histogram current")
+    panel.add_argument("topic", help="folder of the topic")
+    panel.add_argument("--documents", help="folder of documents that were stored before the topic began")
+    panel.add_argument("--panels", required=True, help="folder that the refreshed panels are written to")
+    panel.add_argument("--now", required=True, help="moment that the panels look back from, as 2024-04-08T09:40:47Z; it stays with a checkpoint")
+    for stream in (collector, indexer, panel):
         stream.add_argument("--checkpoint", required=True, help="folder with the stream's progress")
         when = stream.add_mutually_exclusive_group()
         when.add_argument("--interval", default=INDEX_TRIGGER, help="time between micro-batches")

@@ -163,14 +163,21 @@ def document_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_panels_exact(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
-    """Stream the stored documents and the topic into the live panels; return them."""
+    """Stream the stored documents and the topic into the live panels; return them.
+
+    While the messages are read, the total is refreshed every 2 seconds and the
+    histogram every 15. What arrived after their last refresh is added at the end.
+    """
     use_utc(spark)
     work = new_work_folder(spark, "live-panels")
-    folder = f"{work}/seconds"
+    folder, panels, refresh = f"{work}/seconds", f"{work}/panels", f"{work}/refresh"
     base = stream_table(spark, tables_dir, "geo_documents", DOCUMENT_SCHEMA)
-    _run_to_end(live.live_panels_stream(_topic_stream(spark, tables_dir), base, folder, f"{work}/checkpoint", trigger=None))
-    panels = f"{work}/panels"
-    for query in live.panel_refresh_streams(spark, folder, panels, f"{work}/refresh", now, None, None):
+    counts = live.live_panels_stream(_topic_stream(spark, tables_dir), base, folder, f"{work}/checkpoint", trigger=None)
+    refreshers = live.panel_refresh_streams(spark, folder, panels, refresh, now)
+    _run_to_end(counts)
+    for query in refreshers:
+        query.stop()
+    for query in live.panel_refresh_streams(spark, folder, panels, refresh, now, None, None):
         _run_to_end(query)
     return live.refreshed_panels(spark, panels, now)
 

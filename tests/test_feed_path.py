@@ -13,6 +13,8 @@ from geopulse.session import new_work_folder
 from geopulse.sources.store import DocumentStore
 from geopulse.sources.tables import FEED_SCHEMA, read_topic, stream_folder
 from geopulse.streaming.collect import collect_stream
+from geopulse.__main__ import main
+from geopulse.streaming import live
 from geopulse.streaming.indexing import index_geo_stream
 
 from . import brute
@@ -106,3 +108,47 @@ def test_a_topic_has_the_columns_of_a_broker(spark, lines):
     kinds = dict(topic.dtypes)
     assert {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint", "timestamp": "timestamp"}.items() <= kinds.items()
     assert topic.filter("topic is null or partition is null or offset is null or timestamp is null").count() == 0
+
+
+def test_live_counts_follow_an_unnumbered_topic(spark, lines):
+    """Panels and country counts of the collector's topic, refreshed as more of it arrives."""
+    work = new_work_folder(spark, "feed-live")
+    now = dt.datetime(2024, 4, 8, 9, 40, 47, tzinfo=dt.timezone.utc)
+    command = ["panels", f"{work}/topic", "--panels", f"{work}/panels", "--now", now.isoformat(), "--checkpoint", f"{work}/ck2", "--once"]
+    for n in (0, 1):
+        seen = lines if n else lines[:40]
+        spark.createDataFrame(lines[40:] if n else seen, FEED_SCHEMA).write.mode("append").parquet(f"{work}/feed")
+        collect_stream(stream_folder(spark, f"{work}/feed", FEED_SCHEMA), f"{work}/topic", f"{work}/ck1").awaitTermination()
+        assert main(command) == 0
+        panels = live.refreshed_panels(spark, f"{work}/panels/refreshed", now).collect()
+        assert [r["n"] for r in panels if r["panel"] == "total"] == [len(expected(seen))] == [sum(r["n"] for r in panels if r["panel"] == "histogram")]
+        live.live_country_stream(read_topic(spark, "posts", folder=f"{work}/topic"), f"{work}/country", f"{work}/ck3", None).awaitTermination()
+        assert {r["country"]: r["n"] for r in live.country_counts(spark, f"{work}/country").collect()} == {"C": len(expected(seen))}
+
+
+def test_running_panels_show_a_second_arrival(spark, lines):
+    work = new_work_folder(spark, "feed-refresh")
+    now = dt.datetime(2024, 4, 8, 9, 40, 47, tzinfo=dt.timezone.utc)
+
+    def arrive(part: list[tuple]) -> None:
+        spark.createDataFrame(part, FEED_SCHEMA).write.mode("append").parquet(f"{work}/feed")
+        collect_stream(stream_folder(spark, f"{work}/feed", FEED_SCHEMA), f"{work}/topic", f"{work}/ck1").awaitTermination()
+
+    def total() -> int:
+        return live.refreshed_panels(spark, f"{work}/panels", now).filter("panel = 'total'").first()["n"]
+
+    arrive(lines[:40])
+    counting = live.live_panels_stream(read_topic(spark, "posts", folder=f"{work}/topic"), None, f"{work}/counts", f"{work}/ck2", "1 second")
+    running = [counting, *live.panel_refresh_streams(spark, f"{work}/counts", f"{work}/panels", f"{work}/ck3", now, "1 second", "2 seconds")]
+    try:
+        for seen in (lines[:40], lines):
+            deadline = time.monotonic() + 90
+            while total() != len(expected(seen)) and time.monotonic() < deadline:
+                time.sleep(0.5)
+            assert total() == len(expected(seen))
+            if seen is not lines:
+                arrive(lines[40:])
+    finally:
+        for query in running:
+            query.stop()
+    assert not any(query.exception() for query in running)
