@@ -10,14 +10,21 @@ from geopulse.functions.text import alpha_sort_key
 from geopulse.operators.ranking import top_rows, with_position
 
 MISSING = ("last", "first", "default")
+# Up to so many rows from the start, a page is found without numbering the whole result.
+SHALLOW_ROWS = 10_000
 
 
 def page_documents(df: DataFrame, rows: int = 10, offset: int = 0) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + rows`` in id order, with ``pos``."""
     order = [F.col("id").asc()]
-    # Only ids are numbered; the page's documents are joined back.
-    best = top_rows(df.select("id"), order, offset + rows, "pos", as_long=True)
-    return df.join(best.filter(F.col("pos") > offset), "id").select("pos", *DOCUMENT_COLUMNS)
+    # Only ids are numbered; the page's documents are joined back. A first page keeps
+    # the rows before it in one task, a deep one numbers all of them where they are.
+    if offset + rows <= SHALLOW_ROWS:
+        numbered = top_rows(df.select("id"), order, offset + rows, "pos", as_long=True)
+    else:
+        numbered = with_position(df.select("id"), order, "pos")
+    page = numbered.filter(F.col("pos").between(offset + 1, offset + rows))
+    return df.join(page, "id").select("pos", *DOCUMENT_COLUMNS)
 
 
 def null_placed(col: Column, ascending: bool, missing: str) -> Column:

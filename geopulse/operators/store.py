@@ -78,6 +78,22 @@ def with_day(docs: DataFrame) -> DataFrame:
     return docs.withColumn("day", utc_date(F.col("created_at")))
 
 
+def with_changed(docs: DataFrame, before: DataFrame) -> DataFrame:
+    """``docs`` with ``day`` and ``changed``: whether the day's rows differ in any value from those in ``before``.
+
+    Each day is summed up in its number of rows and two sums of 64-bit hashes, so
+    one row per task and day is compared, not the rows themselves.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        hashes = [F.sum(F.xxhash64(F.lit(seed), *DOCUMENT_COLUMNS).cast("decimal(38,0)")) for seed in (1, 2)]
+        return with_day(rows).groupBy("day").agg(F.struct(F.count(F.lit(1)), *hashes).alias("sum"))
+
+    old = summed(before).withColumnRenamed("sum", "_old")
+    days = summed(docs).join(old, "day", "left").select("day", (~F.col("sum").eqNullSafe(F.col("_old"))).alias("changed"))
+    return with_day(docs).join(days, "day").select(*DOCUMENT_COLUMNS, "day", "changed")
+
+
 def write_compacted(docs: DataFrame, folder: str) -> None:
     """Write one row per id into ``folder``, partitioned by UTC day.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -85,3 +86,14 @@ def test_feed_text_files_and_document_appends(spark, tmp_path):
     append_documents(ingest.basic_documents(messages(spark, [post()]).select("value")), out)
     append_documents(ingest.basic_documents(messages(spark, [post(text="again")]).select("value")), out)
     assert spark.read.parquet(out).count() == 2
+
+
+def test_deep_pages_equal_shallow_ones(spark, data_root, monkeypatch):
+    from geopulse.operators import ordering
+
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "geo_documents.parquet"))
+    pages = [(10, 0), (7, 95), (5, docs.count() - 2), (5, docs.count() + 5)]
+    shallow = [ordering.page_documents(docs, *page).orderBy("pos").collect() for page in pages]
+    monkeypatch.setattr(ordering, "SHALLOW_ROWS", 0)
+    assert [ordering.page_documents(docs, *page).orderBy("pos").collect() for page in pages] == shallow
+    assert [len(page) for page in shallow] == [10, 7, 2, 0]
