@@ -92,7 +92,7 @@ def test_deep_pages_equal_shallow_ones(spark, data_root, monkeypatch):
     from geopulse.operators import ordering
 
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "geo_documents.parquet"))
-    pages = [(10, 0), (7, 95), (5, docs.count() - 2), (5, docs.count() + 5)]
+    pages = [(10, 0), (7, docs.count() // 2), (5, docs.count() - 2), (5, docs.count() + 5)]
     shallow = [ordering.page_documents(docs, *page).orderBy("pos").collect() for page in pages]
     monkeypatch.setattr(ordering, "SHALLOW_ROWS", 0)
     assert [ordering.page_documents(docs, *page).orderBy("pos").collect() for page in pages] == shallow
