@@ -24,6 +24,9 @@ from geopulse.llm.common import written
 # Centres, rotation and probes are fitted on at most so many distinct vectors; all vectors are indexed.
 SAMPLE = 16_000
 TRIED = 256
+# Floors come from so small a share of the vectors, within the sample: a floor that is
+# nearly the last true score would make the scan abandon true neighbours.
+FLOOR_SHARE = 8
 # About so many vectors go into a list, up to the largest number of lists.
 LIST_SIZE = 2000
 MOST_LISTS = 4096
@@ -48,7 +51,8 @@ class Index:
     rotation: np.ndarray
     centres: np.ndarray
     probes: int
-    sample: np.ndarray
+    marks: np.ndarray
+    homes: np.ndarray
 
     def stored(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors brought to one length, rotated."""
@@ -63,12 +67,30 @@ class Index:
         far = (self.centres**2).sum(1) - 2 * rotated @ self.centres.T
         return np.argsort(far, axis=1, kind="stable")[:, :n]
 
+    def plan(self, queries: np.ndarray, k: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The lists to probe for each query, and a score that ``k`` vectors in them are known to reach.
+
+        More lists than usual are probed where they hold fewer than ``k`` of the marks,
+        sampled vectors whose lists are known, so a query always finds ``k``. With fewer
+        marks than that every list is probed, without a floor.
+        """
+        order = self.lists(self.asked(queries), len(self.centres))
+        held = np.bincount(self.homes, minlength=len(self.centres))[order].cumsum(1)
+        probed = np.minimum(np.maximum(self.probes, (held < k).sum(1) + 1), len(self.centres))
+        turn = np.argsort(order, axis=1)[:, self.homes]
+        scores = np.where(turn < probed[:, None], queries @ self.marks.T, -np.inf)
+        if scores.shape[1] < k:
+            return list(order), np.full(len(queries), -np.inf)
+        floors = np.partition(scores, -k, axis=1)[:, -k]
+        return [lists[:n] for lists, n in zip(order, probed, strict=True)], floors - 1e-9 * (1 + np.abs(floors))
+
 
 def fit(sample: np.ndarray, length: float, count: int, k: int, seed: int = 5) -> Index:
     """Fit an index for ``count`` vectors on a ``sample`` of distinct ones."""
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
-    index = Index(length, rotation, np.empty((0, sample.shape[1] + 1)), 1, sample)
+    marks = sample[: max(k + 1, count // FLOOR_SHARE)]
+    index = Index(length, rotation, np.empty((0, sample.shape[1] + 1)), 1, marks, np.empty(0, int))
     points = index.stored(sample)
     lists = int(min(max(1, count // LIST_SIZE), MOST_LISTS, len(sample)))
     centres = points[rng.choice(len(points), lists, replace=False)]
@@ -80,6 +102,7 @@ def fit(sample: np.ndarray, length: float, count: int, k: int, seed: int = 5) ->
         centres = np.where(filled[:, None] > 0, sums / np.maximum(filled, 1)[:, None], centres)
     index.centres = centres
     home = index.lists(points, 1)[:, 0]
+    index.homes = home[: len(marks)]
     tried = rng.choice(len(sample), min(TRIED, len(sample)), replace=False)
     scores = sample[tried] @ sample.T
     scores[np.arange(len(tried)), tried] = -np.inf
@@ -93,7 +116,7 @@ def fit(sample: np.ndarray, length: float, count: int, k: int, seed: int = 5) ->
 def scan(index: Index, vectors: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, vector positions and exact scores of each query's best ``k``, of those that reach its floor.
 
-    ``floors`` are scores that ``k`` vectors somewhere are known to reach. Ties with
+    ``floors`` are scores that ``k`` vectors are known to reach. Ties with
     the last place are kept, for the smaller key to win later.
     """
     found = []
@@ -167,8 +190,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     points = written(points, "points")
     asking = written(rows.filter("asks").select("id", "h", "v").join(points.select("h", "v", "point"), ["h", "v"]).select("id", "point"), "queries")
     count, length = points.agg(F.count(F.lit(1)), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
-    sample = points.orderBy("h", "point").limit(SAMPLE).select("v", "ids").toPandas()
-    names = sample["ids"].to_numpy()
+    sample = points.orderBy("h", "point").limit(SAMPLE).select("v").toPandas()
     index = fit(_matrix(sample["v"]), float(length), count, k)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,19 +202,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         for whole in batches:
             for start in range(0, len(whole), 1000):
                 frame = whole.iloc[start : start + 1000]
-                asked = _matrix(frame["v"])
-                # The best of the sample are hits already, and what they score is the floor for all others.
-                scores = asked @ index.sample.T
-                best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
-                known = [(index.sample[places] * one).sum(1) for places, one in zip(best, asked, strict=True)]
-                floor = np.array([x.min() - 1e-9 * (1 + abs(x.min())) if len(x) > k else -np.inf for x in known])
-                hits = [[{"score": s, "ids": names[p]} for s, p in zip(*pair, strict=True)] for pair in zip(known, best, strict=True)]
-                yield frame.assign(floor=floor, hits=hits, lists=list(index.lists(index.asked(asked), index.probes)))
+                # One more than asked for, as a query meets itself.
+                lists, floors = index.plan(_matrix(frame["v"]), k + 1)
+                yield frame.assign(floor=floors, lists=lists)
 
     stored = points.select("point", "v", "ids").mapInPandas(place, f"point {kind}, v array<double>, ids array<{kind}>, list long")
     asked = points.join(asking.select("point").distinct(), "point").select("point", "v")
-    hit = f"struct<score: double, ids: array<{kind}>>"
-    probes = written(asked.mapInPandas(probe, f"point {kind}, v array<double>, floor double, hits array<{hit}>, lists array<long>"), "probes")
+    probes = written(asked.mapInPandas(probe, f"point {kind}, v array<double>, floor double, lists array<long>"), "probes")
     stored = written(stored, "lists")
     asked = probes.select("point", "v", "floor", F.explode("lists").alias("list"))
 
@@ -220,8 +236,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     by = ["list", "i", "j"]
     hits = left.select(*by, "v", "ids").groupBy(*by).cogroup(right.select(*by, "point", "v", "floor").groupBy(*by))
     hits = hits.applyInPandas(search, f"point {kind}, score double, ids array<{kind}>")
-    known = probes.select("point", F.explode("hits").alias("hit")).select("point", "hit.score", "hit.ids")
-    hits = hits.union(known).select("point", "score", F.explode("ids").alias("vec_id")).dropDuplicates(["point", "vec_id"])
+    # A key that several vectors repeat counts with the nearest of them.
+    hits = hits.select("point", "score", F.explode("ids").alias("vec_id")).groupBy("point", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("point").orderBy(F.desc("score"), "vec_id")
     hits = hits.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1)
     ranked = Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")

@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -169,6 +170,26 @@ def test_neighbours_equal_brute_force(spark):
         assert found[1][1] == pytest.approx(-scores[0][0])
 
 
+def test_neighbours_from_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 100)
+    monkeypatch.setattr(neighbours, "SAMPLE", 600)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 48))
+    vectors = centres[rng.integers(0, 40, 4000)] + 0.6 * rng.normal(size=(4000, 48))
+    vectors[:3] *= 30  # lists of their own, with fewer vectors than are asked for
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        assert r["score"] == pytest.approx(float(vectors[r["query_id"]] @ vectors[r["vec_id"]]))
+    assert sorted(found) == list(range(0, 4000, 20)) and {len(ids) for ids in found.values()} == {20}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    recall = sum(len(found[20 * i] & set(ids.tolist())) for i, ids in enumerate(true)) / true.size
+    assert recall > 0.95
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(20000101000000 + i, body) for i, body in enumerate([b"one", b"two", b"one", b"", b"", b"one"])]
     head = b"1 0 x\nURL IP-address Archive-date Content-type Archive-length\n"
