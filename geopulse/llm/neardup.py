@@ -3,8 +3,10 @@
 Tensored banding finds the candidates: a table key combines one key of a first
 collection with one of a second, so a hundred tables cost the minhash values of
 twenty keys. Documents that meet in a table, directly or through others, form a
-family. Inside a family the full shingle sets are compared, so every link
-that is reported is exact.
+family. A family too large for one task is first split by the rarest shingles of
+its members, so that a passage that very many documents share holds none together.
+Inside a family the full shingle sets are compared, so every link that is
+reported is exact.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm import shingles
@@ -24,7 +26,8 @@ from geopulse.llm.components import connected_components
 
 # Documents are linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# A family with more shingles than this in total is compared in blocks, two at a time.
+# A family with more shingles than this in total is split by rare shingles. What is
+# still larger is compared in blocks, two at a time.
 BLOCK_SHINGLES = 2_000_000
 SKETCHED_AT_ONCE = 500
 
@@ -119,6 +122,55 @@ def linked_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return root
 
 
+def _member_texts(docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
+    """``members`` with their ``_text``. Rows that repeat a key may bring other texts, too."""
+    # Members grow with the corpus, so they are never broadcast.
+    return docs.select(F.col(key).alias("node"), F.col(text).alias("_text")).join(members.hint("merge"), "node")
+
+
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """One row per member and shingle: ``node``, ``component``, ``set_id``, ``n_shingles``, ``shingle``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SKETCHED_AT_ONCE):
+                part = batch.slice(start, SKETCHED_AT_ONCE)
+                sets = [shingles.shingles(t) for t in part.column(4).to_pylist()]
+                # A text of another row with the same key has other shingles than the member.
+                own = [s.view(np.int64) if _set_id(s) == i.as_py() else None for s, i in zip(sets, part.column(2), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(own, pa.list_(pa.int64()))], names=[*part.schema.names[:4], "_shingles"])
+
+    columns = ["node", "component", "set_id", "n_shingles"]
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in columns)
+    return texts.select(*columns, "_text").mapInArrow(run, f"{kinds}, _shingles array<long>").select(*columns, F.explode("_shingles").alias("shingle"))
+
+
+def split_large_families(docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
+    """``members`` with every family above ``BLOCK_SHINGLES`` split, and no link cut.
+
+    Linked sets share at least ``PERCENT`` of the shingles of either. So if each set's
+    shingles are sorted alike, its first ones, one more than it may lack, hold one of
+    the other's first ones. Sorted from rare to common in the family, these are a
+    document's own words and not the template around them. Members that share
+    none with another are linked with nothing and are left out.
+    """
+    large = members.groupBy("component").agg(F.sum("n_shingles").alias("_total")).filter(F.col("_total") > BLOCK_SHINGLES).select("component")
+    large = written(large, "large-families")
+    if large.isEmpty():
+        return members
+    inside = members.join(large, "component", "left_semi")
+    rows = written(_shingle_rows(_member_texts(docs, inside, key, text)), "family-shingles")
+    times = rows.groupBy("component", "shingle").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1")
+    place = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.coalesce("_times", F.lit(1)), "shingle"))
+    needed = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    first = rows.join(times, ["component", "shingle"], "left").withColumn("_place", place)
+    first = first.filter((F.col("_place") <= F.col("n_shingles") - needed + 1) & F.col("_times").isNotNull())
+    shared = _in_company(first.select("node", F.struct("component", "shingle").alias("_rare")), "_rare")
+    parts = connected_components(shared.select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    split = inside.drop("component").join(parts, "node").select(members.columns)
+    return written(members.join(large, "component", "left_anti").select(members.columns).union(split), "split-families")
+
+
 def exact_links(docs: DataFrame, members: DataFrame, key: str, text: str) -> DataFrame:
     """Links ``a``, ``b`` that join exactly the members of a family whose sets are similar enough.
 
@@ -140,15 +192,13 @@ def exact_links(docs: DataFrame, members: DataFrame, key: str, text: str) -> Dat
         for node, expected, content in zip(frame["node"], frame["set_id"], frame["_text"], strict=True):
             values = shingles.shingles(content)
             if _set_id(values) == expected:
-                found[node] = values
-        nodes = np.array(list(found), dtype=frame["node"].dtype)
-        root = linked_groups(list(found.values())) if found else np.empty(0, int)
+                found[expected] = node, values
+        nodes = np.array([node for node, _ in found.values()], dtype=frame["node"].dtype)
+        root = linked_groups([values for _, values in found.values()]) if found else np.empty(0, int)
         return pd.DataFrame({"a": nodes, "b": nodes[root]})[root != np.arange(len(root))]
 
     kind = members.schema["node"].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("_text"))
-    # Members grow with the corpus, so they are never broadcast.
-    return texts.join(pairs.hint("merge"), "node").groupBy("component", "_i", "_j").applyInPandas(compare, f"a {kind}, b {kind}")
+    return _member_texts(docs, pairs, key, text).groupBy("component", "_i", "_j").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,6 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = written(sets, "sets")
     keyed = rows.withColumnRenamed("_key", "node").join(sets, ["node", "set_id"]).dropDuplicates(["set_id"])
     members = written(keyed.join(families(keyed), "node").select("node", "set_id", "n_shingles", "component"), "families")
+    members = split_large_families(docs, members, key, text)
     groups = connected_components(exact_links(docs, members, key, text))
     roots = sets.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("_root"))
     component = F.when(F.col("set_id").isNull(), F.col("_key")).otherwise(F.col("_root"))

@@ -9,7 +9,7 @@ WORDS = 5
 # Two collections of SIDE keys, each key made of HASHES minhash values. Tables
 # are keyed by one key from either side, so SIDE ** 2 tables need only
 # 2 * SIDE * HASHES minhash values.
-SIDE = 14
+SIDE = 16
 HASHES = 3
 
 ODD = np.uint64(0x9E3779B97F4A7C15)

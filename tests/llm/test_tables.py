@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from geopulse.llm import archives, bpe, duplicates, likelihood, mixing, neardup, neighbours, toxicity
+from geopulse.llm import archives, bpe, duplicates, likelihood, mixing, neardup, neighbours, shingles, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, component long, size string, rest array<int>"
 
@@ -71,6 +71,22 @@ def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in neardup.near_duplicates(docs).collect()} == whole
 
 
+def test_a_shared_template_holds_no_family_together(spark, monkeypatch):
+    rng = random.Random(5)
+    header = words(rng, 60)
+    bodies = [words(rng, 60) for _ in range(600)]
+    bodies += [f"{bodies[i]} more" for i in range(5)]
+    docs = spark.createDataFrame([(i, f"{header} {body}") for i, body in enumerate(bodies)], "doc_id long, text string")
+    sets = [shingles.shingles(f"{header} {body}") for body in bodies]
+    members = [(i, neardup._set_id(s), len(s), 0) for i, s in enumerate(sets)]
+    family = spark.createDataFrame(members, "node long, set_id binary, n_shingles long, component long")
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 1000)
+    split = neardup.split_large_families(docs, family, "doc_id", "text").collect()
+    assert {(r["node"], r["component"]) for r in split} == {(i + d, i) for i in range(5) for d in (0, 600)}
+    groups = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert groups == {i: i - 600 if i >= 600 else i for i in range(605)}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows):
     plan = mixing.plan_mix(docs)
     got = plan.select("doc_id", "source", "size", "source_size", "target", "taken", "shards").collect()
