@@ -9,12 +9,15 @@ distribution, and over all leaves every source adds up exactly. Each shard then
 takes its number of blocks off the source's permuted list of blocks, so no
 two shards share one, and its documents are shuffled inside the shard.
 
-Everything is a DataFrame operation. What is broadcast has one row per source
-or per block, and the number of blocks is a parameter.
+Everything is a DataFrame operation. The number of shards grows with the mix. The
+tables of sources and blocks are written before documents are joined with them,
+so Spark knows their size and broadcasts them only while they are small.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +29,10 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL = 1.5
 # No document is taken more often than this.
 MOST_COPIES = 2
-# The mix has 2 ** DEPTH shards, with about so many blocks each.
+# The mix has at least 2 ** DEPTH shards, and more if they would pass so many words.
 DEPTH = 4
+WORDS_A_SHARD = 400_000_000
+# Every shard has about so many blocks.
 BLOCKS_A_SHARD = 64
 
 
@@ -121,6 +126,12 @@ def shard_quotas(blocks: DataFrame, depth: int = DEPTH, seed: int = 0) -> DataFr
     return tree.select("shard", F.explode("node").alias("_one")).select("shard", "_one.source", F.col("_one.n").alias("quota")).filter("quota > 0")
 
 
+def _tree_depth(targets: DataFrame) -> int:
+    """The depth at which a shard of the mix has at most ``WORDS_A_SHARD`` words on average."""
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    return max(DEPTH, math.ceil(math.log2(max(1.0, words / WORDS_A_SHARD))))
+
+
 def _selection(sizes: DataFrame, targets: DataFrame, depth: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Which documents are taken once more than the others of their source, and where blocks go.
 
@@ -138,8 +149,9 @@ def _selection(sizes: DataFrame, targets: DataFrame, depth: int, seed: int) -> t
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int").alias("whole"),
         "source_size",
         "target",
-    ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    rows = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["_source"])).select(
+    )
+    sources = written(sources.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-shares")
+    rows = sizes.join(sources, sizes["source"].eqNullSafe(sources["_source"])).select(
         "_source", "size", "_at", F.floor(F.col("_at") * F.col("blocks")).cast("int").alias("_block"), "rest"
     )
     so_far = Window.partitionBy("_source").orderBy("_block")
@@ -150,8 +162,9 @@ def _selection(sizes: DataFrame, targets: DataFrame, depth: int, seed: int) -> t
         .filter((F.col("_gap") > 0) & (F.col("_gap") <= F.col("_words")))
         .select(F.col("_source").alias("_s"), F.col("_block").alias("last"), "_gap")
     )
+    last = written(last, "mix-last-blocks")
     one = Window.partitionBy("_source")
-    inside = rows.join(F.broadcast(last), rows["_source"].eqNullSafe(last["_s"]) & (rows["_block"] == last["last"])).drop("_s")
+    inside = rows.join(last, rows["_source"].eqNullSafe(last["_s"]) & (rows["_block"] == last["last"])).drop("_s")
     cut = (
         inside.withColumn("_sum", F.sum("size").over(one.orderBy("_at")))
         .withColumn("_in", F.col("_sum") <= F.col("_gap"))
@@ -188,45 +201,32 @@ def _selection(sizes: DataFrame, targets: DataFrame, depth: int, seed: int) -> t
         .groupBy("source", "block")
         .agg(F.array_sort(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
     )
-    return chosen, blocks
-
+    return chosen, written(blocks, "mix-blocks")
 
-def plan_mix(
-    docs: DataFrame,
-    key: str = "doc_id",
-    source: str = "source",
-    text: str = "text",
-    weights: tuple[float, ...] = WEIGHTS,
-    total: float = TOTAL,
-    depth: int = DEPTH,
-    seed: int = 0,
-) -> DataFrame:
-    """``docs`` with what the mix takes of each row.
 
-    Adds ``size`` (words), ``source_size``, ``target`` (words the source should
-    give), ``taken`` (words taken, repeats counted) and ``shards`` (the output shard
-    of each copy; empty when the row is not taken). Existing columns of these
-    names are replaced. Documents are taken whole. Null texts have size 0. The
-    choice depends on the keys and ``seed`` only, so a rerun agrees; rows that
-    share key, source and size are taken alike.
-    """
+def _plan(
+    docs: DataFrame, key: str, source: str, text: str, weights: tuple[float, ...], total: float, depth: int | None, seed: int
+) -> tuple[DataFrame, int]:
+    """The result of ``plan_mix`` and the depth of its tree."""
     sizes = written(
         docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _uniform(F.lit(seed), F.col(key)).alias("_at")), "mix-sizes"
     )
-    chosen, blocks = _selection(sizes, source_targets(sizes, weights=weights, total=total), depth, seed)
+    targets = written(source_targets(sizes, weights=weights, total=total), "mix-targets")
+    depth = _tree_depth(targets) if depth is None else depth
+    chosen, blocks = _selection(sizes, targets, depth, seed)
     added = ("size", "source_size", "target", "taken", "shards")
     # A document travels as one column, so its columns may have any names.
     rows = docs.select(
         F.struct("*").alias("_doc"), F.col(source).alias("_from"), word_count(F.col(text)).alias("_size"), _uniform(F.lit(seed), F.col(key)).alias("_at")
     )
-    rows = rows.join(F.broadcast(chosen), rows["_from"].eqNullSafe(chosen["_source"])).withColumn("_block", F.floor(F.col("_at") * F.col("blocks")).cast("int"))
+    rows = rows.join(chosen, rows["_from"].eqNullSafe(chosen["_source"])).withColumn("_block", F.floor(F.col("_at") * F.col("blocks")).cast("int"))
     blocks = blocks.select(F.col("source").alias("_s"), F.col("block").alias("_b"), F.col("shards").alias("_shards"))
-    rows = rows.join(F.broadcast(blocks), rows["_from"].eqNullSafe(blocks["_s"]) & (rows["_block"] == blocks["_b"]), "left")
+    rows = rows.join(blocks, rows["_from"].eqNullSafe(blocks["_s"]) & (rows["_block"] == blocks["_b"]), "left")
     more = (F.col("_block") < F.col("last")) | (
         (F.col("_block") == F.col("last")) & (F.coalesce(F.col("_at") <= F.col("cut"), F.lit(False)) | (F.struct(F.col("_size").alias("size"), F.col("_at").alias("at")) <= F.col("fill")))
     )
     copies = F.col("whole") + F.when(more, 1).otherwise(0)
-    return rows.select(
+    planned = rows.select(
         *(F.col("_doc")[c].alias(c) for c in docs.columns if c not in added),
         F.col("_size").alias("size"),
         "source_size",
@@ -234,17 +234,49 @@ def plan_mix(
         (F.col("_size") * copies).alias("taken"),
         F.coalesce(F.slice("_shards", F.lit(1), copies), F.array().cast("array<int>")).alias("shards"),
     )
+    return planned, depth
+
+
+def plan_mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    weights: tuple[float, ...] = WEIGHTS,
+    total: float = TOTAL,
+    depth: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """``docs`` with what the mix takes of each row.
+
+    Adds ``size`` (words), ``source_size``, ``target`` (words the source should
+    give), ``taken`` (words taken, repeats counted) and ``shards`` (the output shard
+    of each copy; empty when the row is not taken). Existing columns of these
+    names are replaced. Documents are taken whole. Null texts have size 0. The
+    choice depends on the keys and ``seed`` only, so a rerun agrees; rows that
+    share key, source and size are taken alike. There are ``2 ** depth`` shards; without
+    ``depth`` their number follows from the size of the mix.
+    """
+    return _plan(docs, key, source, text, weights, total, depth, seed)[0]
 
 
-def mix(docs: DataFrame, key: str = "doc_id", seed: int = 0, depth: int = DEPTH, **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    weights: tuple[float, ...] = WEIGHTS,
+    total: float = TOTAL,
+    depth: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its ``shard``.
 
-    Rows of a shard lie in one partition in shuffled order. Takes the options of
+    Every shard is a partition of its own, in shuffled order. Takes the options of
     ``plan_mix`` and keeps the columns of ``docs``.
     """
-    source, text = options.pop("source", "source"), options.pop("text", "text")
     whole = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(source).alias("_origin"), F.col(text).alias("_text"))
-    planned = plan_mix(whole, "_key", "_origin", "_text", depth=depth, seed=seed, **options)
+    planned, depth = _plan(whole, "_key", "_origin", "_text", weights, total, depth, seed)
     copies = planned.select("_row", "_key", F.posexplode("shards").alias("_copy", "_shard"))
-    shuffled = copies.repartition(2**depth, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), F.col("_key"), "_copy"))
+    shuffled = copies.repartitionById(2**depth, F.col("_shard")).sortWithinPartitions(F.xxhash64(F.lit(seed), F.col("_key"), "_copy"))
     return shuffled.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "shard"), F.col("_shard").alias("shard"))

@@ -106,6 +106,14 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows):
     assert mixed.count() == sum(len(r["shards"]) for r in got) and set(docs.columns) < set(mixed.columns)
 
 
+def test_a_larger_mix_has_more_shards(docs, monkeypatch):
+    few = mixing.plan_mix(docs).agg(F.sum("taken"), F.max(F.array_max("shards"))).first()
+    monkeypatch.setattr(mixing, "WORDS_A_SHARD", 1000)
+    mixed = mixing.mix(docs).select("shard", F.spark_partition_id().alias("part")).distinct().collect()
+    assert few[1] < 16 <= max(r["shard"] for r in mixed) < 64
+    assert len({r["part"] for r in mixed}) == len({r["shard"] for r in mixed}) == len(mixed)
+
+
 def test_targets_are_reshared_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
