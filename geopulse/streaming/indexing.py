@@ -39,11 +39,12 @@ def index_geo_batch(store: DocumentStore, writer: str, report: Reporter | None =
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Cache only what the batch writes: the payload for rejects, the
-        # document columns and the reason. A batch narrower than the
-        # cluster is spread first, so parsing uses every core.
+        # Cache only what the batch writes: the document columns, the reason
+        # and, for rejects alone, the payload, which is most of a message. A batch
+        # with few splits is spread first, so parsing uses every core.
         ordered = spread(batch).withColumns({"line": line_order(batch), "seq": arrival_order(batch)})
-        checked = check_messages(ordered).select("seq", "line", "value", *DOCUMENT_COLUMNS, "error").persist()
+        payload = F.when(F.col("error").isNotNull(), F.col("value")).alias("value")
+        checked = check_messages(ordered).select("seq", "line", payload, *DOCUMENT_COLUMNS, "error").persist()
         try:
             counts = checked.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
