@@ -1,11 +1,13 @@
-"""A micro-batch is cached without the payloads of valid messages."""
+"""A micro-batch is cached without the payloads of valid messages, and parsed by every core."""
 
 from __future__ import annotations
 
 import json
 import random
 
-from geopulse.sources.tables import TOPIC_SCHEMA
+from pyspark.sql import functions as F
+
+from geopulse.sources.tables import TOPIC_SCHEMA, spread
 from geopulse.streaming.indexing import index_geo_batch
 
 
@@ -34,3 +36,17 @@ def test_cached_batch_leaves_out_payloads_of_valid_messages(spark):
     index_geo_batch(Store(), "w", report=None)(spark.createDataFrame(rows, TOPIC_SCHEMA), 0)
     assert (seen["versions"], seen["rejects"]) == (50, [("no json", "malformed_json")])
     assert 0 < seen["bytes"] < 200_000
+
+
+def test_rows_of_one_row_group_are_spread(spark, tmp_path):
+    spark.range(20_000).coalesce(1).write.parquet(str(tmp_path / "t"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        table = spark.read.parquet(str(tmp_path / "t"))
+        assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        found = spread(table).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found) >= spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in found) < 5_000
