@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from geopulse.llm.common import written
 from geopulse.llm.lattice import Lattice, read_pieces
@@ -33,6 +32,9 @@ ROUNDS = 2
 FREQUENT = 1 << 20
 # Distinct words that a task holds before it hands over their counts.
 HELD_WORDS = 400_000
+# Words, and bytes of them, that the lattice takes at once; a long word ends a group early.
+LATTICE_WORDS = 1 << 15
+LATTICE_BYTES = 1 << 22
 
 
 @dataclass
@@ -84,6 +86,18 @@ def word_counts(docs: DataFrame, text: str, train: Column) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches: a step of the lattice costs about the same for few words as for many."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= LATTICE_WORDS or sum(b.nbytes for b in held) >= LATTICE_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _fit_pieces(words: DataFrame, vocabulary: str) -> Lattice:
     """Lattice whose piece probabilities are re-estimated on the distinct words of training.
 
@@ -99,7 +113,7 @@ def _fit_pieces(words: DataFrame, vocabulary: str) -> Lattice:
 
         def expected(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(lattice.pieces))
-            for batch in batches:
+            for batch in _gathered(batches):
                 found = batch.column(0).to_pylist()
                 total += lattice.expected(found, np.ones(len(found)))
             used = np.flatnonzero(total)
@@ -131,7 +145,7 @@ def learn(docs: DataFrame, vocabulary: str, train: Column, text: str = "text") -
     shared = DISCOUNT * distinct / tokens if tokens else 1.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             count = batch.column(1).to_numpy(zero_copy_only=False)
             pieces = lattice.score(batch.column(0).to_pylist()) + math.log(shared)
             with np.errstate(divide="ignore"):
@@ -156,26 +170,29 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows, rare, times_rare, upto = [], [], [], [0]
+            for content in batch.column(1):
                 words = _words(content.as_py())
-                base, score, known, rare = base_end, end, end_known, []
+                base, score, known = base_end, end, end_known
                 for word, times in Counter(words).items():
                     found = frequent.get(word)
                     if found is None:
-                        rare.append({"word": word, "times": times})
+                        rare.append(word)
+                        times_rare.append(times)
                     else:
                         base += times * found[0]
                         score += times * found[1]
                         known += times
-                rows.append((name, len(words) + 1, known, base, score, rare))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+                upto.append(len(rare))
+                rows.append((len(words) + 1, known, base, score))
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            sums = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
+            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times_rare, pa.int32())], ["word", "times"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pairs)], names=names)
 
     names = ["_key", "n_tokens", "n_known", "base_score", "score", "rare"]
     key_type = docs.schema[key].dataType
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))
-    kinds = [to_arrow_type(key_type), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type]
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     schema = f"_key {key_type.simpleString()}, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, times: int>>"
     partial = written(docs.select(key, text).mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
     rare = partial.select("_row", F.explode("rare").alias("_one")).select("_row", "_one.word", "_one.times")
