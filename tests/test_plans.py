@@ -107,3 +107,8 @@ def test_a_small_upsert_does_not_shuffle_the_store(spark, data_root):
 def test_distance_box_reaches_the_scan(spark, data_root):
     plan = executed(reports.nearest_posts(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(latitude" in plan and "GreaterThanOrEqual(longitude" in plan
+
+
+def test_a_post_time_is_built_once_per_message(spark):
+    checked = check_messages(spark.createDataFrame([(b"{}",)], "value binary"))
+    assert optimized(checked).count("make_timestamp(") == 1
