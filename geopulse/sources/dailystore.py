@@ -130,9 +130,13 @@ class DailyStore(DocumentStore):
         return spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
 
     def _write_days(self, rows: DataFrame, number: int) -> list[str]:
-        """Write ``rows`` by day and return the folders; a busy day is split over several tasks."""
+        """Write ``rows`` by day and return the folders; a busy day is split over several tasks.
+
+        Adaptive execution splits and merges the days by their measured size. Ranges would
+        need a sample first, for which the rows would be computed a second time.
+        """
         folder = f"{self.documents_root}/days/{number}"
-        by_day = rows.select(*VERSION_SCHEMA.names).withColumn("day", utc_date(F.col("created_at"))).repartitionByRange("day", "id")
+        by_day = rows.select(*VERSION_SCHEMA.names).withColumn("day", utc_date(F.col("created_at"))).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(folder)
         return self._folders(rows.sparkSession, f"{folder}/day=*")
 

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from geopulse.operators.store import with_changed
 from geopulse.session import new_work_folder
@@ -59,6 +60,33 @@ def test_only_touched_days_are_rewritten(spark, store):
     assert store.compact_days(spark) == [] and files(store, spark) == after
 
 
+def test_rows_are_computed_once_to_be_written_by_day(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(i: int) -> tuple:
+        computed.add(1)
+        return str(i), "u", dt.datetime(2024, 4, 1 + i % 3), "x", 1.5, 1.5, "A", "B", "C"
+
+    base = spark.createDataFrame(spark.sparkContext.parallelize(range(30), 3).map(row), DOCUMENT_SCHEMA)
+    store = DailyStore(f"{new_work_folder(spark, 'daily-once')}/store").create(spark, base)
+    assert computed.value == 30 and store.current(spark).count() == 30
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark):
+    day = F.when(F.col("id") % 10 < 8, F.lit("2024-04-01")).otherwise(F.lit("2024-04-02")).cast("timestamp")
+    same = {"user_name": F.sha2(F.col("id").cast("string"), 256), "created_at": day, "text": F.lit("x"), "latitude": F.lit(1.5), "longitude": F.lit(1.5)}
+    base = spark.range(0, 20_000, 1, 8).withColumns(same | {c: F.lit("A") for c in ("city", "country_code", "country")})
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        store = DailyStore(f"{new_work_folder(spark, 'daily-busy')}/store").create(spark, base.withColumn("id", F.col("id").cast("string")))
+    finally:
+        spark.conf.set(size, before)
+    parts = {day: sum(name.endswith(".parquet") for name in names) for day, names in files(store, spark).items()}
+    assert parts["2024-04-01"] > 2 and store.current(spark).count() == 20_000
+
+
 def test_an_older_version_that_comes_late_changes_nothing(spark, store):
     index(spark, store, [message(10, 0, 2, "newest")])
     store.compact_days(spark)
