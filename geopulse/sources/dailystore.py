@@ -82,9 +82,17 @@ class DailyStore(DocumentStore):
         return found
 
     def versions(self, spark: SparkSession) -> DataFrame:
-        """The rows of all days and every version that came after them."""
+        """The rows of all days and every version that came after them.
+
+        Their folders tell which rows are the base. So a query for one kind leaves out the
+        other's files, and after a compaction there is nothing to join the days with.
+        """
         snapshot = self.snapshot(spark)
-        return self._read(spark, [*snapshot.days.values(), *self._waiting(spark, snapshot)])
+        stored = self._read(spark, list(snapshot.days.values())).withColumn("is_base", F.lit(True))
+        waiting = self._waiting(spark, snapshot)
+        if not waiting:
+            return stored
+        return stored.unionByName(self._read(spark, waiting).withColumn("is_base", F.lit(False)))
 
     def compact_days(self, spark: SparkSession) -> list[str]:
         """Fold the micro-batches written since the last compaction into their days; returns the days rewritten.

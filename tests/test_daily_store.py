@@ -87,6 +87,26 @@ def test_a_busy_day_is_written_by_several_tasks(spark):
     assert parts["2024-04-01"] > 2 and store.current(spark).count() == 20_000
 
 
+def test_a_compacted_store_is_read_without_a_shuffle(spark, store):
+    index(spark, store, [message(1, 0, 1, "new"), message(2, 77, 5)])
+    before = rows(spark, store)
+    store.compact_days(spark)
+    plan = store.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert rows(spark, store) == before
+
+
+def test_stored_rows_without_an_id_or_with_a_repeated_one_stay(spark):
+    at = dt.datetime(2024, 4, 1, 12, tzinfo=dt.timezone.utc)
+    posts = [(i, "u", at, "old", 1.5, 1.5, "A", "B", "C") for i in (None, None, "1", "1", "2")]
+    store = DailyStore(f"{new_work_folder(spark, 'daily-odd')}/store").create(spark, spark.createDataFrame(posts, DOCUMENT_SCHEMA))
+    index(spark, store, [message(1, 2, 1, "new")])
+    expected = {(None, "old"): 2, ("1", "old"): 2, ("2", "new"): 1}
+    for _ in range(2):
+        assert Counter((r["id"], r["text"]) for r in store.current(spark).collect()) == expected
+        store.compact_days(spark)
+
+
 def test_an_older_version_that_comes_late_changes_nothing(spark, store):
     index(spark, store, [message(10, 0, 2, "newest")])
     store.compact_days(spark)
