@@ -82,17 +82,9 @@ class DailyStore(DocumentStore):
         return found
 
     def versions(self, spark: SparkSession) -> DataFrame:
-        """The rows of all days and every version that came after them.
-
-        Their folders tell which rows are the base. So a query for one kind leaves out the
-        other's files, and after a compaction there is nothing to join the days with.
-        """
+        """The rows of all days and every version that came after them."""
         snapshot = self.snapshot(spark)
-        stored = self._read(spark, list(snapshot.days.values())).withColumn("is_base", F.lit(True))
-        waiting = self._waiting(spark, snapshot)
-        if not waiting:
-            return stored
-        return stored.unionByName(self._read(spark, waiting).withColumn("is_base", F.lit(False)))
+        return self._versions(spark, list(snapshot.days.values()), self._waiting(spark, snapshot))
 
     def compact_days(self, spark: SparkSession) -> list[str]:
         """Fold the micro-batches written since the last compaction into their days; returns the days rewritten.
@@ -132,11 +124,6 @@ class DailyStore(DocumentStore):
         batches = _finished(spark, f"{self.documents_root}/writer=*/batch=*")
         return [path for path in batches if int(_named(path)) > snapshot.folded.get(_named(path, 2), -1)]
 
-    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
-            return spark.createDataFrame([], VERSION_SCHEMA)
-        return spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
-
     def _write_days(self, rows: DataFrame, number: int) -> list[str]:
         """Write ``rows`` by day and return the folders; a busy day is split over several tasks.
 
@@ -151,9 +138,3 @@ class DailyStore(DocumentStore):
     def _write_snapshot(self, spark: SparkSession, snapshot: Snapshot) -> None:
         rows = [("day", day, path) for day, path in snapshot.days.items()] + [("writer", name, str(last)) for name, last in snapshot.folded.items()]
         spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{self.root}/snapshots/{snapshot.number}")
-
-    @staticmethod
-    def _folders(spark: SparkSession, pattern: str) -> list[str]:
-        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or ()]

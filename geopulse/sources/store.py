@@ -158,7 +158,29 @@ class DocumentStore:
 
     def versions(self, spark: SparkSession) -> DataFrame:
         """Every stored version with its arrival order ``seq``."""
-        return self._read_all(spark, self.documents_root, VERSION_SCHEMA)
+        return self._versions(spark, [f"{self.documents_root}/base"], self._folders(spark, f"{self.documents_root}/writer=*"))
+
+    def _versions(self, spark: SparkSession, stored: list[str], arrived: list[str]) -> DataFrame:
+        """The base rows in the folders ``stored`` and the later versions in ``arrived``.
+
+        The folders tell which rows are the base. So a query for one kind leaves out the
+        other's files, and without later versions there is nothing to join the base with.
+        """
+        base = self._read(spark, stored).withColumn("is_base", F.lit(True))
+        if not arrived:
+            return base
+        return base.unionByName(self._read(spark, arrived).withColumn("is_base", F.lit(False)))
+
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], VERSION_SCHEMA)
+        return spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
+
+    @staticmethod
+    def _folders(spark: SparkSession, pattern: str) -> list[str]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath().toString() for status in found or ()]
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The current documents: the latest version of each id."""
@@ -169,12 +191,14 @@ class DocumentStore:
 
         Base rows (one per id) are passed through unless a later version of
         the id exists; only the versions written since the base was made
-        are resolved with a shuffle. The ``is_base`` filters reach the Parquet
-        reader, so each side skips the other's files by their statistics.
+        are resolved with a shuffle. In a store that began without documents they
+        are all there is.
         """
         every = self.versions(spark)
         base = every.filter("is_base").drop("is_base")
         newest = latest_per_key(every.filter("NOT is_base"), "id", "seq", "line").drop("is_base")
+        if base.isEmpty():
+            return newest
         arrived = F.struct("seq", "line")
         stored = base.select("id", arrived.alias("_stored"))
         older = newest.select("id", arrived.alias("_arrived")).join(stored, "id").filter("_stored > _arrived")

@@ -56,6 +56,16 @@ def test_broker_columns_give_the_order_and_compaction_keeps_it(spark):
     assert texts(spark, DocumentStore(f"{work}/compacted").create(spark)) == ["newest"]
 
 
+def test_a_store_that_began_empty_reads_its_versions_once(spark):
+    work = new_work_folder(spark, "began-empty")
+    store = DocumentStore(f"{work}/store").create(spark)
+    assert texts(spark, store) == []
+    index(spark, [(1, bytearray(post("old").encode())), (2, bytearray(post("new").encode()))], "seq long, value binary", store, work)
+    plan = store.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert texts(spark, store) == ["new"] and store.versions(spark).count() == 2
+
+
 def test_collected_topic_is_indexed_whole(spark, data_root):
     work = new_work_folder(spark, "collect-index")
     lines = stream_table(spark, os.path.join(data_root, "sf0.001"), "feed_lines", FEED_SCHEMA)
