op4_toxicity: pick the texts to learn from before joining them with labels

Symptom: Learning from at most 4,000 labelled texts shuffled nearly the whole corpus.
Evidence: The sample's keys were joined to the texts only after the join with the labels, so every text that is not held out went through that shuffle. Over 0.51 GB op4_toxicity wrote 437 MB of shuffled data and read 861 MB.
Fix: A broadcast semi-join on the key alone, which the optimizer moves below the join with the labels. The keys are at most 2,000 per label at any corpus size, and were broadcast before.
Effect: at 0.6 GB of input CPU 282 -> 306 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 2033 -> 1749 s, shuffle 5.18 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 237 -> 210 MB; with hot keys, at 0.6 GB of input CPU 217 -> 212 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -68,8 +68,11 @@ def sample_texts(
         places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
         taken = F.substring(taken, (F.pmod(F.xxhash64(F.lit("passage"), F.col(key)), places) + 1).cast("int"), F.lit(chars))
     texts = usable.select(F.col(stratum).alias("_value"), F.col(key).alias("_key"), taken.alias("_text"))
-    # ``rows`` keys per stratum: small whatever the size of the corpus.
-    found = texts.join(F.broadcast(chosen), ["_value", "_key"]).groupBy("_value", "_key").agg(F.min("_text").alias("_text"))
+    # ``rows`` keys per stratum: small whatever the size of the corpus. Where ``docs`` is itself
+    # a join, the optimizer moves the semi-join on the key below it, so that only texts to be
+    # taken are shuffled.
+    keys_taken = F.broadcast(chosen.select("_key"))
+    found = texts.join(keys_taken, "_key", "left_semi").join(F.broadcast(chosen), ["_value", "_key"]).groupBy("_value", "_key").agg(F.min("_text").alias("_text"))
     return [(r["_value"], r["_text"]) for r in found.orderBy("_value", F.xxhash64("_key"), "_key").collect()]
 
 

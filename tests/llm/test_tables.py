@@ -248,3 +248,21 @@ def test_samples_take_the_first_hashes_of_every_stratum(spark):
     expected = {(r["lang"], r["text"]) for r in ranked.filter("r <= 7").collect()}
     found = sample_texts(rows.union(rows).union(odd), "lang", 7)
     assert len(found) == 14 and set(found) == expected
+
+
+def test_samples_of_joined_texts_are_picked_before_the_join(spark, monkeypatch):
+    from geopulse.llm.common import sample_texts
+
+    texts = spark.range(300).selectExpr("if(id % 50 = 0, null, id % 200) as doc_id", "concat('text ', id) as text")
+    labels = spark.range(0, 200, 2).selectExpr("id as doc_id", "if(id % 30 = 0, null, id % 4) as toxic")
+    joined = texts.join(labels, "doc_id")
+    ranked = joined.filter("toxic is not null").groupBy("toxic", "doc_id").agg(F.min("text").alias("text"))
+    ranked = ranked.selectExpr("*", "row_number() over (partition by toxic order by xxhash64(doc_id), doc_id) as r")
+    expected = {(r["toxic"], r["text"]) for r in ranked.filter("r <= 7").collect()}
+    plans, frame = [], type(joined)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: plans.append(self._jdf.queryExecution().optimizedPlan().toString()) or collect(self))
+    found = sample_texts(joined, "toxic", 7)
+    assert len(found) == 14 and set(found) == expected
+    # The join with the labels lies above the choice of texts, as does the one with their strata.
+    assert plans[0].partition("Join LeftSemi")[0].count("Join Inner") == 2
