@@ -91,7 +91,8 @@ def with_changed(docs: DataFrame, before: DataFrame) -> DataFrame:
 
     old = summed(before).withColumnRenamed("sum", "_old")
     days = summed(docs).join(old, "day", "left").select("day", (~F.col("sum").eqNullSafe(F.col("_old"))).alias("changed"))
-    return with_day(docs).join(days, "day").select(*DOCUMENT_COLUMNS, "day", "changed")
+    # One row per day of the calendar, however many documents there are.
+    return with_day(docs).join(F.broadcast(days), "day").select(*DOCUMENT_COLUMNS, "day", "changed")
 
 
 def write_compacted(docs: DataFrame, folder: str) -> None:

@@ -135,6 +135,24 @@ def test_changed_days(spark, store):
     assert changed == {1, 9}
 
 
+def test_documents_are_marked_where_they_lie(spark):
+    """Marking the days shuffles no documents, so a busy day gathers in no task."""
+    at = dt.datetime(2024, 4, 1, 12, tzinfo=dt.timezone.utc)
+    posts = [(i, "u", day, "x", 1.5, 1.5, "A", "B", "C") for i, day in (("1", at), ("1", at), (None, at), ("2", at + dt.timedelta(days=1)), ("3", None))]
+    before = spark.createDataFrame(posts, DOCUMENT_SCHEMA)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        marked = with_changed(before.filter("id is null or id <> '2'").union(before.filter("id = '2'").withColumn("text", F.lit("y"))), before)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        found = Counter((r["id"], r["changed"]) for r in marked.collect())
+    finally:
+        spark.conf.set(limit, usual)
+    assert found == {("1", False): 2, (None, False): 1, ("2", True): 1}
+    assert plan.count("BroadcastHashJoin") == 1
+
+
 def test_a_store_without_documents(spark):
     store = DailyStore(f"{new_work_folder(spark, 'daily-empty')}/store").create(spark)
     assert store.current(spark).count() == 0 and store.compact_days(spark) == []
