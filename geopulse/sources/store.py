@@ -197,7 +197,7 @@ class DocumentStore:
         every = self.versions(spark)
         base = every.filter("is_base").drop("is_base")
         newest = latest_per_key(every.filter("NOT is_base"), "id", "seq", "line").drop("is_base")
-        if base.isEmpty():
+        if not base.select("id").take(1):
             return newest
         arrived = F.struct("seq", "line")
         stored = base.select("id", arrived.alias("_stored"))

@@ -96,6 +96,18 @@ def test_a_compacted_store_is_read_without_a_shuffle(spark, store):
     assert rows(spark, store) == before
 
 
+def test_one_row_tells_that_there_is_a_base(spark, store):
+    context = spark.sparkContext
+    context.setJobGroup("open-store", "")
+    try:
+        store.current(spark)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("open-store") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) == 1
+
+
 def test_stored_rows_without_an_id_or_with_a_repeated_one_stay(spark):
     at = dt.datetime(2024, 4, 1, 12, tzinfo=dt.timezone.utc)
     posts = [(i, "u", at, "old", 1.5, 1.5, "A", "B", "C") for i in (None, None, "1", "1", "2")]
